@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import reports
-from cohortlens.sources.tables import read_enrolments, table_path
+from cohortlens.plans import jobs, modeling, reports
+from cohortlens.session import scratch_path
+from cohortlens.sources import intake
+from cohortlens.sources.reports_io import read_report, write_report, write_report_array
+from cohortlens.sources.tables import read_enrolment_lines, read_enrolments, table_path
+from cohortlens.streaming import aggregates, upsert
 
 
 def enrolments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,3 +91,111 @@ def rule_weighted_recall(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_weighted_f1(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class-weighted F1 of the rule-based graduation prediction."""
     return rule_metrics(spark, base_dir).select("weighted_f1")
+
+
+# --- Features and models ----------------------------------------------------------------------
+
+index_labels = _report(modeling.index_labels)
+assembled_features = _report(modeling.assembled_features)
+quantile_bucket_table = _report(modeling.quantile_bucket_table)
+logistic_binary_coefficients = _report(modeling.logistic_binary_coefficients)
+logistic_multiclass_coefficients = _report(modeling.logistic_multiclass_coefficients)
+naive_bayes_closed_form = _report(modeling.naive_bayes_closed_form)
+naive_bayes_batch_score = _report(modeling.naive_bayes_batch_score)
+assembled_model_scores = _report(modeling.assembled_model_scores)
+compare_models = _report(modeling.compare_models)
+
+
+# --- Jobs that write below the session's checkpoint folder ------------------------------------
+
+def _enrolments_path(base_dir: str) -> str:
+    return table_path(base_dir, "enrolments")
+
+
+def _job(fn, name: str):
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        return fn(spark, _enrolments_path(base_dir), scratch_path(spark, name))
+
+    run.__name__ = name
+    run.__doc__ = fn.__doc__
+    return run
+
+
+descriptive_reports_job = _job(jobs.descriptive_reports_job, "descriptive_reports_job")
+dashboard_data_job = _job(jobs.dashboard_data_job, "dashboard_data_job")
+binary_logistic_job = _job(jobs.binary_logistic_job, "binary_logistic_job")
+multiclass_logistic_job = _job(jobs.multiclass_logistic_job, "multiclass_logistic_job")
+decision_tree_job = _job(jobs.decision_tree_job, "decision_tree_job")
+random_forest_job = _job(jobs.random_forest_job, "random_forest_job")
+naive_bayes_job = _job(jobs.naive_bayes_job, "naive_bayes_job")
+logistic_model_export_job = _job(jobs.logistic_model_export_job, "logistic_model_export_job")
+model_save_load_check = _job(jobs.model_save_load_check, "model_save_load_check")
+
+
+def score_current_students_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train, save and reload the graduation model, then score every current student."""
+    return jobs.score_current_students_job(
+        spark, _enrolments_path(base_dir), table_path(base_dir, "current_students"), scratch_path(spark, "score_current")
+    )
+
+
+# --- Report sink and scan round trips ---------------------------------------------------------
+
+def outcome_share_json_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the outcome-share report as JSON objects twice to one folder and read it back."""
+    path = scratch_path(spark, "outcome_share_json")
+    report = reports.outcome_share(enrolments(spark, base_dir))
+    write_report(report, path)
+    write_report(report, path)
+    return read_report(spark, path, "target string, count bigint, percentage double")
+
+
+def dropout_by_age_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the dropout-by-age report as one JSON array and read the array back with its schema."""
+    path = scratch_path(spark, "dropout_by_age_array")
+    write_report_array(reports.dropout_by_age(enrolments(spark, base_dir)), path)
+    schema = "age int, total_count bigint, dropout_count bigint, dropout_rate double, non_dropout_count bigint"
+    return read_report(spark, path, schema, array=True)
+
+
+# --- Intake -----------------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_enrolment_lines(spark, table_path(base_dir, "enrolment_lines"))
+
+
+def scan_intake_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every intake data line as a typed enrolment row; unparseable fields are null."""
+    return intake.scan_lines(_lines(spark, base_dir))
+
+
+def quarantined_intake_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Intake data lines that fail validation, with the reason."""
+    return intake.quarantined_lines(_lines(spark, base_dir))
+
+
+def infer_intake_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The type a read with inferred types would give each intake column."""
+    return intake.infer_schema(_lines(spark, base_dir))
+
+
+def intake_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the intake lines into typed and quarantine tables; counts per file."""
+    return intake.intake_load_job(spark, table_path(base_dir, "enrolment_lines"), scratch_path(spark, "intake_load"))
+
+
+# --- Streams ----------------------------------------------------------------------------------
+
+def outcome_share_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome counts and shares maintained by a restartable stream over the enrolments."""
+    return aggregates.outcome_share_stream(spark, _enrolments_path(base_dir), scratch_path(spark, "outcome_share_stream"))
+
+
+def dropout_by_age_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dropout counts and rates by age maintained by a restartable stream over the enrolments."""
+    return aggregates.dropout_by_age_stream(spark, _enrolments_path(base_dir), scratch_path(spark, "dropout_by_age_stream"))
+
+
+def student_record_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed student table after merging the enrolment stream, latest record per student."""
+    return upsert.student_record_upsert(spark, _enrolments_path(base_dir), scratch_path(spark, "student_upsert"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.columns import binary_label, keyed_split_part, null_if_nan
+from cohortlens.operators.parallelism import spread
 from cohortlens.operators.records import complete_condition
 
 BUCKET_PROBABILITIES_5 = [0.2, 0.4, 0.6, 0.8]
@@ -47,7 +48,7 @@ def labelled_frame(
 ) -> DataFrame:
     """Rows with every feature present (not null, not NaN), the features as
     doubles, a binary ``label`` and the keyed ``part`` ('train' or 'test')."""
-    complete = df.where(complete_condition(df, features))
+    complete = spread(df.where(complete_condition(df, features)))
     return complete.select(
         *keep,
         *[F.col(c).cast(T.DoubleType()).alias(c) for c in features],

@@ -1,0 +1,22 @@
+"""Keep heavy per-row work spread over the cluster.
+
+A table stored as a few large Parquet row groups is read by a few tasks.
+That is fine for a scan followed by a partial aggregation, but per-row work
+that dominates the cost (parsing text, Arrow batches for a pandas kernel,
+iterative model fitting) would then run on those few cores only.  When an
+input has fewer partitions than the session's default parallelism its rows
+are dealt round-robin over that many partitions; on a large input with many
+splits nothing changes and no shuffle is added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df``, repartitioned round-robin when it has fewer than ``min_partitions`` partitions."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -18,6 +18,7 @@ from cohortlens.functions.columns import keyed_split_part
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
+from cohortlens.operators.parallelism import spread
 from cohortlens.operators.records import complete_condition
 from cohortlens.plans.reports import MODEL_FEATURES, OUTCOME
 
@@ -68,7 +69,7 @@ def logistic_binary_coefficients(enrolments: DataFrame) -> DataFrame:
 
 def multiclass_frame(enrolments: DataFrame) -> DataFrame:
     """Rows with age, admission grade and outcome present, with the keyed part."""
-    kept = enrolments.where(complete_condition(enrolments, MULTICLASS_FEATURES + [OUTCOME]))
+    kept = spread(enrolments.where(complete_condition(enrolments, MULTICLASS_FEATURES + [OUTCOME])))
     return kept.select(
         *KEEP,
         *[F.col(c).cast(T.DoubleType()).alias(c) for c in MULTICLASS_FEATURES],

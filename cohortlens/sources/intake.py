@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.operators.parallelism import spread
 from cohortlens.schema import ENROLMENT_COLUMNS, INTAKE_HEADER
 from cohortlens.sources.tables import read_enrolment_lines
 
@@ -76,7 +77,7 @@ def parse_field(field: Column, dtype: T.DataType) -> Column:
 
 
 def _fields_frame(lines: DataFrame, header: str) -> DataFrame:
-    return data_lines(lines, header).select("file_name", "line_no", "line", split_fields("text").alias("fields"))
+    return data_lines(spread(lines), header).select("file_name", "line_no", "line", split_fields("text").alias("fields"))
 
 
 def typed_columns(fields: str = "fields") -> list[Column]:
@@ -129,39 +130,35 @@ def infer_schema(lines: DataFrame, header: str = INTAKE_HEADER) -> DataFrame:
     else bigint when all fit 64 bits, else double when all are numbers with
     an optional point and exponent, else timestamp when all are
     ``yyyy-MM-dd HH:mm:ss``, else string; a column without values is string.
-    One aggregation over the lines computes every column's flags.
+    Fields are exploded with their position and reduced by one grouped
+    aggregation over the 40 positions, which Spark combines map-side.
     """
     names = header.split(";")
     rows = _fields_frame(lines, header).where(F.size("fields") == F.lit(len(names)))
-    aggs = []
-    for i in range(len(names)):
-        v = F.get(F.col("fields"), i)
-        present = v != F.lit("")
-        integer = F.regexp_like(v, F.lit(INT_PATTERN))
-
-        def all_of(test: Column, tag: str, i: int = i, present: Column = present) -> Column:
-            return F.coalesce(F.bool_and(F.when(present, test)), F.lit(False)).alias(f"{tag}{i}")
-
-        aggs += [
-            F.count_if(present).alias(f"n{i}"),
-            all_of(integer & v.try_cast(T.IntegerType()).isNotNull(), "int"),
-            all_of(integer & v.try_cast(T.LongType()).isNotNull(), "long"),
-            all_of(F.regexp_like(v, F.lit(DOUBLE_PATTERN)), "dbl"),
-            all_of(F.regexp_like(v, F.lit(TIMESTAMP_PATTERN)) & _parse_timestamp_utc(v).isNotNull(), "ts"),
-        ]
-    flags = rows.agg(*aggs)
-    entries = []
-    for i, name in enumerate(names):
-        inferred = (
-            F.when(F.col(f"n{i}") == 0, F.lit("string"))
-            .when(F.col(f"int{i}"), F.lit("int"))
-            .when(F.col(f"long{i}"), F.lit("bigint"))
-            .when(F.col(f"dbl{i}"), F.lit("double"))
-            .when(F.col(f"ts{i}"), F.lit("timestamp"))
-            .otherwise(F.lit("string"))
-        )
-        entries.append(F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column"), inferred.alias("inferred_type")))
-    return flags.select(F.inline(F.array(*entries)))
+    values = rows.select(F.posexplode("fields").alias("pos", "v")).where(F.col("v") != F.lit(""))
+    v = F.col("v")
+    integer = F.regexp_like(v, F.lit(INT_PATTERN))
+    flags = values.groupBy("pos").agg(
+        F.bool_and(integer & v.try_cast(T.IntegerType()).isNotNull()).alias("is_int"),
+        F.bool_and(integer & v.try_cast(T.LongType()).isNotNull()).alias("is_long"),
+        F.bool_and(F.regexp_like(v, F.lit(DOUBLE_PATTERN))).alias("is_double"),
+        F.bool_and(F.regexp_like(v, F.lit(TIMESTAMP_PATTERN)) & _parse_timestamp_utc(v).isNotNull()).alias("is_ts"),
+    )
+    inferred = (
+        F.when(F.col("is_int").isNull(), F.lit("string"))
+        .when(F.col("is_int"), F.lit("int"))
+        .when(F.col("is_long"), F.lit("bigint"))
+        .when(F.col("is_double"), F.lit("double"))
+        .when(F.col("is_ts"), F.lit("timestamp"))
+        .otherwise(F.lit("string"))
+    )
+    spark = lines.sparkSession
+    header_cols = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "pos int, column string")
+    return (
+        header_cols.join(flags, "pos", "left")
+        .select((F.col("pos") + 1).cast(T.IntegerType()).alias("position"), "column", inferred.alias("inferred_type"))
+        .orderBy("position")
+    )
 
 
 def intake_load_job(spark: SparkSession, lines_path: str, output_dir: str, header: str = INTAKE_HEADER) -> DataFrame:

@@ -75,10 +75,15 @@ def dashboard_data_job(spark: SparkSession, enrolments_path: str, output_dir: st
 
 
 def _train_save_evaluate(spark: SparkSession, enrolments_path: str, output_dir: str, name: str) -> DataFrame:
-    frame = modeling.graduation_frame(read_enrolments(spark, enrolments_path))
-    model = modeling.fit_named(name, frame)
-    clf.save_model(model, f"{output_dir}/model")
-    write_report(modeling.held_out_metrics(model, frame), f"{output_dir}/metrics")
+    # The four-feature frame is read for fitting (several passes) and for
+    # scoring; it is a narrow projection, so it is kept for the job's length.
+    frame = modeling.graduation_frame(read_enrolments(spark, enrolments_path)).persist()
+    try:
+        model = modeling.fit_named(name, frame)
+        clf.save_model(model, f"{output_dir}/model")
+        write_report(modeling.held_out_metrics(model, frame), f"{output_dir}/metrics")
+    finally:
+        frame.unpersist()
     return read_report(spark, f"{output_dir}/metrics", METRICS_SCHEMA)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.plans import modeling, reports
-from cohortlens.sources.reports_io import count_written, read_report, write_report
+from cohortlens.sources.reports_io import read_report, write_report
 from cohortlens.sources.tables import read_current_students, read_enrolments
 
 METRICS_SCHEMA = (
@@ -59,8 +59,7 @@ def _write_reports(spark: SparkSession, enrolments_path: str, output_dir: str, c
     index = []
     for name, build in catalog.items():
         path = f"{output_dir}/{name}"
-        write_report(build(enrolments), path)
-        index.append((name, count_written(spark, path)))
+        index.append((name, write_report(build(enrolments), path)))
     return spark.createDataFrame(index, INDEX_SCHEMA)
 
 

@@ -13,14 +13,22 @@ checks the report's size first and refuses anything larger than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write JSON objects, one per row, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").json(path)
+def write_report(df: DataFrame, path: str) -> int:
+    """Write JSON objects, one per row, replacing earlier output at ``path``.
+
+    Returns the number of objects written, counted by an observed metric
+    while the rows are written, so the output is not read back.
+    """
+    observation = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").json(path)
+    return int(observation.get["rows"])
 
 
 def count_written(spark: SparkSession, path: str) -> int:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.plans import modeling, reports
-from cohortlens.sources.reports_io import read_report, write_report
+from cohortlens.sources.reports_io import count_written, read_report, write_report
 from cohortlens.sources.tables import read_current_students, read_enrolments
 
 METRICS_SCHEMA = (
@@ -37,6 +37,8 @@ DESCRIPTIVE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "grade_pairs": reports.grade_pairs,
 }
 
+ROW_LEVEL_REPORTS = {"grade_pairs"}
+
 DASHBOARD_FEEDS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "outcome_share": reports.outcome_share,
     "dropout_by_admission_grade": reports.dropout_by_admission_grade,
@@ -59,7 +61,13 @@ def _write_reports(spark: SparkSession, enrolments_path: str, output_dir: str, c
     index = []
     for name, build in catalog.items():
         path = f"{output_dir}/{name}"
-        index.append((name, write_report(build(enrolments), path)))
+        report = build(enrolments)
+        write_report(report, path)
+        # A row-level report has as many objects as its input has rows, which
+        # Parquet answers from file footers; a grouped report is small, so its
+        # written lines are counted directly.
+        n = report.count() if name in ROW_LEVEL_REPORTS else count_written(spark, path)
+        index.append((name, n))
     return spark.createDataFrame(index, INDEX_SCHEMA)
 
 

@@ -1,16 +1,24 @@
 """Merge a stream of enrolment records into a table keyed by student.
 
-Each micro-batch is first reduced to the latest record per student, then
-merged with the current table version: a stored row is replaced only by a
-record with a later ``submitted_at``.  "Keep the latest" is idempotent and
-order-free, so replaying a batch after a failure cannot change the result.
-
-Table versions are folders ``v=<batch id>`` below the table folder; a version
-counts once Spark's commit has written its ``_SUCCESS`` marker.  A replayed
-batch whose version is already committed is skipped, and a half-written one
-is overwritten.  The stream's checkpoint records which input files were
-consumed, so a restart neither loses nor re-reads a record.  Versions
-superseded during the same run are removed.
+The keyed table is kept merge-on-read, like a log-structured store:
+
+* ``base/v=<batch id>`` holds one row per student, folded up to that batch;
+* ``delta/batch=<batch id>`` holds one micro-batch reduced to the latest
+  record per student.
+
+Each micro-batch writes only its own delta, so its cost follows the batch,
+not the table.  Every ``compact_every`` batches (and when a run ends) the
+deltas are folded into a new base.  Reading the table folds the latest base
+with the deltas written after it.  "Keep the record with the later
+``submitted_at``" is idempotent and order-free, so a batch replayed after a
+failure rewrites the same delta and cannot change the result; a stored row
+is replaced only by a strictly later record, and rows that tie on
+``(student_id, submitted_at)`` are identical.
+
+A folder counts once Spark's commit has written its ``_SUCCESS`` marker.
+The stream's checkpoint records which input files were consumed, so a
+restart neither loses nor re-reads a record.  Folders superseded by a
+compaction are removed when this run wrote them.
 """
 
 from __future__ import annotations
@@ -23,60 +31,117 @@ from cohortlens.streaming.common import delete_own_folder, exists, list_children
 
 KEY, ORDER = "student_id", "submitted_at"
 TABLE, CHECKPOINT = "table", "checkpoint"
+BASE, DELTA = "base", "delta"
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     found = []
-    for name in list_children(spark, table_dir):
-        if name.startswith("v=") and exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            found.append(int(name[2:]))
+    for name in list_children(spark, folder):
+        if name.startswith(prefix) and exists(spark, f"{folder}/{name}/_SUCCESS"):
+            found.append(int(name[len(prefix):]))
     return sorted(found)
 
 
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/v={version:012d}"
+def _path(folder: str, prefix: str, n: int) -> str:
+    return f"{folder}/{prefix}{n:012d}"
+
+
+class KeyedTable:
+    """The merge-on-read keyed table below ``<output>/table``."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.spark = spark
+        self.base_dir = f"{output_dir}/{TABLE}/{BASE}"
+        self.delta_dir = f"{output_dir}/{TABLE}/{DELTA}"
+        self.written: set[str] = set()
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(ENROLMENTS_SCHEMA).parquet(path)
+
+    def _parts(self) -> tuple[int | None, list[int]]:
+        bases = _committed(self.spark, self.base_dir, "v=")
+        base = bases[-1] if bases else None
+        deltas = [d for d in _committed(self.spark, self.delta_dir, "batch=") if base is None or d > base]
+        return base, deltas
+
+    def current(self) -> DataFrame:
+        """One row per student: the latest base folded with the later deltas."""
+        base, deltas = self._parts()
+        pieces = ([self._read(_path(self.base_dir, "v=", base))] if base is not None else []) + [
+            self._read(_path(self.delta_dir, "batch=", d)) for d in deltas
+        ]
+        if not pieces:
+            return self.spark.createDataFrame([], ENROLMENTS_SCHEMA)
+        if not deltas:
+            return pieces[0]
+        union = pieces[0]
+        for p in pieces[1:]:
+            union = union.unionByName(p)
+        return latest_records(union, KEY, ORDER)
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's latest record per student; rerunning a batch overwrites it."""
+        path = _path(self.delta_dir, "batch=", batch_id)
+        latest_records(batch, KEY, ORDER).write.mode("overwrite").parquet(path)
+        self.written.add(path)
+
+    def compact(self) -> None:
+        """Fold the deltas written after the latest base into a new base."""
+        base, deltas = self._parts()
+        if not deltas:
+            return
+        target = _path(self.base_dir, "v=", deltas[-1])
+        self.current().write.mode("overwrite").parquet(target)
+        self.written.add(target)
+        superseded = [_path(self.delta_dir, "batch=", d) for d in deltas]
+        if base is not None:
+            superseded.append(_path(self.base_dir, "v=", base))
+        for path in superseded:
+            if path in self.written:
+                delete_own_folder(self.spark, path)
+                self.written.discard(path)
 
 
 def read_keyed_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest committed version of the keyed table (empty before the first batch)."""
-    table_dir = f"{output_dir}/{TABLE}"
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return spark.createDataFrame([], ENROLMENTS_SCHEMA)
-    return spark.read.schema(ENROLMENTS_SCHEMA).parquet(_version_path(table_dir, versions[-1]))
+    """The keyed table as of the last committed micro-batch."""
+    return KeyedTable(spark, output_dir).current()
 
 
 def start_student_record_upsert(
-    spark: SparkSession, source: str, output_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    compact_every: int = 10,
 ):
-    """Start the upsert stream; returns the ``StreamingQuery``."""
-    table_dir = f"{output_dir}/{TABLE}"
-    written_this_run: list[int] = []
+    """Start the upsert stream; returns ``(StreamingQuery, KeyedTable)``."""
+    table = KeyedTable(spark, output_dir)
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        committed = _versions(spark, table_dir)
-        if epoch_id in committed:
-            return
-        incoming = latest_records(batch, KEY, ORDER)
-        earlier = [v for v in committed if v < epoch_id]
-        if earlier:
-            base = spark.read.schema(ENROLMENTS_SCHEMA).parquet(_version_path(table_dir, earlier[-1]))
-            merged = latest_records(base.unionByName(incoming), KEY, ORDER)
-        else:
-            merged = incoming
-        merged.write.mode("overwrite").parquet(_version_path(table_dir, epoch_id))
-        for old in written_this_run:
-            delete_own_folder(spark, _version_path(table_dir, old))
-        written_this_run[:] = [epoch_id]
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     stream = parquet_stream(spark, source, ENROLMENTS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output_dir}/{CHECKPOINT}")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.start(), table
+
+
+def run_student_record_upsert(
+    spark: SparkSession, source: str, output_dir: str, max_files_per_trigger: int | None = None, compact_every: int = 10
+) -> DataFrame:
+    """Merge everything available into the keyed table, compact it and return it."""
+    query, table = start_student_record_upsert(
+        spark, source, output_dir, max_files_per_trigger, available_now=True, compact_every=compact_every
+    )
+    query.awaitTermination()
+    table.compact()
+    return read_keyed_table(spark, output_dir)
 
 
 def student_record_upsert(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Run the upsert stream over everything available and return the keyed table."""
-    start_student_record_upsert(spark, source, output_dir).awaitTermination()
-    return read_keyed_table(spark, output_dir)
+    return run_student_record_upsert(spark, source, output_dir)

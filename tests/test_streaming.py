@@ -45,19 +45,23 @@ def test_dropout_by_age_stream_restarts(spark, arriving):
 
 def test_upsert_stream_restarts(spark, arriving):
     e, late, source, out = arriving
-    upsert.start_student_record_upsert(spark, source, out, max_files_per_trigger=1).awaitTermination()
+    query, table = upsert.start_student_record_upsert(spark, source, out, max_files_per_trigger=1, compact_every=2)
+    query.awaitTermination()
     _deliver(late, source)
-    upsert.start_student_record_upsert(spark, source, out, max_files_per_trigger=1).awaitTermination()
-    got = upsert.read_keyed_table(spark, out)
+    query, table = upsert.start_student_record_upsert(spark, source, out, max_files_per_trigger=1, compact_every=2)
+    query.awaitTermination()
     want = reports.latest_student_records(e)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Read merge-on-read (base plus deltas), then again after a final compaction.
+    for _ in range(2):
+        got = upsert.read_keyed_table(spark, out)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        table.compact()
 
 
 def test_upsert_merge_is_idempotent(spark, arriving):
     e, late, source, out = arriving
-    upsert.start_student_record_upsert(spark, source, out).awaitTermination()
-    before = upsert.read_keyed_table(spark, out)
+    before = upsert.run_student_record_upsert(spark, source, out, max_files_per_trigger=2, compact_every=3)
     # Merging records that were already applied leaves the keyed table as it was.
     replayed = spark.read.parquet(source).select(*before.columns)
     again = reports.latest_student_records(before.unionByName(replayed))

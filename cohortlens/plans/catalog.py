@@ -69,6 +69,9 @@ admission_grade_bins = _report(reports.admission_grade_bins)
 first_records = _report(reports.first_records)
 latest_student_records = _report(reports.latest_student_records)
 keyed_split = _report(reports.keyed_split)
+dropout_by_course = _report(reports.dropout_by_course)
+dropout_by_cohort_year = _report(reports.dropout_by_cohort_year)
+latest_outcome_share = _report(reports.latest_outcome_share)
 rule_confusion_counts = _report(reports.rule_confusion_counts)
 rule_metrics = _report(reports.rule_metrics)
 

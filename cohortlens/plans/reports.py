@@ -20,6 +20,7 @@ from cohortlens.functions.columns import (
     flag_caption,
     integer_bin,
     keyed_split_part,
+    null_if_nan,
     percent_of,
     threshold_rule,
 )
@@ -589,3 +590,58 @@ RULE_ACCURACY_SQL = _RULE_CTE + "SELECT rows, accuracy FROM agg"
 RULE_WEIGHTED_PRECISION_SQL = _RULE_CTE + "SELECT weighted_precision FROM agg"
 RULE_WEIGHTED_RECALL_SQL = _RULE_CTE + "SELECT weighted_recall FROM agg"
 RULE_WEIGHTED_F1_SQL = _RULE_CTE + "SELECT weighted_f1 FROM agg"
+
+
+# --- Further cuts of the same records -------------------------------------------------------
+
+def dropout_by_course(enrolments: DataFrame) -> DataFrame:
+    """Per degree course: rows, dropouts, dropout rate and non-dropouts.
+
+    Courses are very uneven in size (one holds about a tenth of all records);
+    the partial aggregation keeps a large course from landing in one task.
+    """
+    return _dropout_report(enrolments, "course")
+
+
+DROPOUT_BY_COURSE_SQL = _dropout_sql("course")
+
+
+def dropout_by_cohort_year(enrolments: DataFrame) -> DataFrame:
+    """Per cohort year: rows, dropouts, dropout rate and that year's mean economic measures."""
+    rates = _dropout_rate_by(enrolments, "cohort_year").select(
+        "cohort_year", "total_count", "dropout_count", "dropout_rate"
+    )
+    economy = enrolments.groupBy("cohort_year").agg(
+        *[F.avg(null_if_nan(m)).alias(m) for m in ["unemployment_rate", "inflation_rate", "gdp"]]
+    )
+    return rates.join(economy, "cohort_year")
+
+
+DROPOUT_BY_COHORT_YEAR_SQL = """
+SELECT cohort_year,
+       count(*) AS total_count,
+       count(*) FILTER (WHERE target = 'Dropout') AS dropout_count,
+       CAST(count(*) FILTER (WHERE target = 'Dropout') AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS dropout_rate,
+       avg(unemployment_rate) FILTER (WHERE NOT isnan(unemployment_rate)) AS unemployment_rate,
+       avg(inflation_rate) FILTER (WHERE NOT isnan(inflation_rate)) AS inflation_rate,
+       avg(gdp) FILTER (WHERE NOT isnan(gdp)) AS gdp
+FROM enrolments GROUP BY cohort_year
+"""
+
+
+def latest_outcome_share(enrolments: DataFrame) -> DataFrame:
+    """Count and percentage per outcome over each student's latest record only.
+
+    Corrections and resubmissions are collapsed first, so a student counts once.
+    """
+    return counts.share(records.latest_records(enrolments, "student_id", "submitted_at"), OUTCOME)
+
+
+LATEST_OUTCOME_SHARE_SQL = """
+WITH latest AS (
+  SELECT * FROM enrolments QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY submitted_at DESC) = 1
+)
+SELECT target, count(*) AS count,
+       CAST(count(*) AS DOUBLE) * 100.0 / CAST(sum(count(*)) OVER () AS DOUBLE) AS percentage
+FROM latest GROUP BY target
+"""

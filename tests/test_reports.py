@@ -48,6 +48,9 @@ REPORTS_WITH_SQL = [
     (catalog.first_records, reports.FIRST_RECORDS_SQL),
     (catalog.latest_student_records, reports.LATEST_STUDENT_RECORDS_SQL),
     (catalog.keyed_split, reports.KEYED_SPLIT_SQL),
+    (catalog.dropout_by_course, reports.DROPOUT_BY_COURSE_SQL),
+    (catalog.dropout_by_cohort_year, reports.DROPOUT_BY_COHORT_YEAR_SQL),
+    (catalog.latest_outcome_share, reports.LATEST_OUTCOME_SHARE_SQL),
     (catalog.rule_confusion_counts, reports.RULE_CONFUSION_COUNTS_SQL),
     (catalog.rule_metrics, reports.RULE_METRICS_SQL),
     (catalog.rule_accuracy, reports.RULE_ACCURACY_SQL),

@@ -132,3 +132,19 @@ def bucketizer(cuts: Mapping[str, Sequence[float]], suffix: str = "_bucket") ->
         inputCols=cols,
         outputCols=[f"{c}{suffix}" for c in cols],
     )
+
+
+def split_parts(
+    df: DataFrame, train_fraction: float = 0.8, seed: int = 1234, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test parts.
+
+    With a ``key`` the split is the keyed hash split (stable under any row
+    order or partitioning, all rows of a key together).  Without one it is
+    Spark's ``randomSplit``, whose parts depend on the input's partitioning.
+    """
+    if key is not None:
+        part = keyed_split_part(key, int(round(train_fraction * 100)), seed)
+        return df.where(part == "train"), df.where(part == "test")
+    train, test = df.randomSplit([train_fraction, 1.0 - train_fraction], seed=seed)
+    return train, test

@@ -58,3 +58,20 @@ def test_dashboard_job_writes_thirteen_feeds(spark, small_dir, scratch):
     e = catalog.enrolments(spark, small_dir)
     for name, build in jobs.DASHBOARD_FEEDS.items():
         assert index[name] == build(e).count()
+
+
+def test_read_delimited_with_and_without_schema(spark, scratch):
+    # Made-up file contents for the test.
+    lines = ["Gender;Admission grade;Age at enrollment;Target", "1;120.5;19;Graduate", "0;n/a;20;Dropout", "1;130.0;;Enrolled"]
+    spark.createDataFrame([(l,) for l in lines], "value string").coalesce(1).write.text(scratch)
+    from cohortlens.sources.delimited import read_delimited
+
+    inferred = read_delimited(spark, scratch)
+    assert dict(inferred.dtypes) == {"Gender": "int", "Admission grade": "string", "Age at enrollment": "int", "Target": "string"}
+    typed = read_delimited(spark, scratch, "gender int, admission_grade double, age int, target string")
+    rows = sorted(typed.collect(), key=lambda r: r["target"])
+    assert [(r["gender"], r["admission_grade"], r["age"], r["target"]) for r in rows] == [
+        (0, None, 20, "Dropout"),
+        (1, 130.0, None, "Enrolled"),
+        (1, 120.5, 19, "Graduate"),
+    ]

@@ -245,3 +245,11 @@ def test_keyed_split_sql_and_assembled_counts(spark, sf_dir):
         "AND sem2_grade IS NOT NULL AND NOT isnan(sem2_grade)"
     ).df()
     assert catalog.assembled_features(spark, sf_dir).count() == int(want["n"][0])
+
+
+def test_split_parts_keyed_and_random(spark, frame):
+    train, test = feat.split_parts(frame, key="student_id")
+    assert train.count() + test.count() == frame.count()
+    assert train.select("student_id").intersect(test.select("student_id")).count() == 0
+    r_train, r_test = feat.split_parts(frame)
+    assert r_train.count() + r_test.count() == frame.count()

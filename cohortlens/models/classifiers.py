@@ -7,9 +7,8 @@ bucket cuts, label names) and scores new rows without extra code.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -20,7 +19,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,7 +154,7 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame
     return scored.select(*keep, "prediction", vector_to_array(F.col("probability")).alias("probability"))
 
 
-def logistic_coefficients(model: PipelineModel, features: Sequence[str], spark=None) -> DataFrame:
+def logistic_coefficients(model: PipelineModel, features: Sequence[str], spark: SparkSession) -> DataFrame:
     """The binary logistic model as a table ``term, coefficient`` on the original feature scale.
 
     The table has one row per feature plus the intercept, so it is bounded
@@ -163,11 +162,12 @@ def logistic_coefficients(model: PipelineModel, features: Sequence[str], spark=N
     """
     lr = model.stages[-1]
     rows = [("intercept", float(lr.intercept))] + [(f, float(w)) for f, w in zip(features, lr.coefficients.toArray())]
-    spark = spark or _session_of(model)
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def multiclass_coefficients(model: PipelineModel, features: Sequence[str], outcome_name: str = "target", spark=None) -> DataFrame:
+def multiclass_coefficients(
+    model: PipelineModel, features: Sequence[str], spark: SparkSession, outcome_name: str = "target"
+) -> DataFrame:
     """The multinomial model as ``label, <outcome>, term, coefficient``, one row per class and term."""
     indexer, lr = model.stages[0], model.stages[2]
     matrix = lr.coefficientMatrix.toArray()
@@ -176,16 +176,9 @@ def multiclass_coefficients(model: PipelineModel, features: Sequence[str], outco
     for k, name in enumerate(indexer.labels):
         rows.append((float(k), name, "intercept", float(intercepts[k])))
         rows += [(float(k), name, f, float(matrix[k][j])) for j, f in enumerate(features)]
-    spark = spark or _session_of(model)
     return spark.createDataFrame(rows, f"label double, {outcome_name} string, term string, coefficient double")
 
 
-def _session_of(model):
-    from pyspark.sql import SparkSession
-
-    return SparkSession.getActiveSession()
-
-
 def score_from_table(df: DataFrame, coefficients: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Score rows from a published ``term, coefficient`` table, without MLlib.
 

@@ -85,7 +85,7 @@ def fit_multiclass(frame: DataFrame) -> PipelineModel:
 def logistic_multiclass_coefficients(enrolments: DataFrame) -> DataFrame:
     """Multinomial coefficients per outcome class and term, on the original scale."""
     model = fit_multiclass(multiclass_frame(enrolments))
-    return clf.multiclass_coefficients(model, MULTICLASS_FEATURES, OUTCOME, enrolments.sparkSession)
+    return clf.multiclass_coefficients(model, MULTICLASS_FEATURES, enrolments.sparkSession, OUTCOME)
 
 
 def exact_cuts(frame: DataFrame) -> dict[str, list[float]]:

@@ -18,8 +18,6 @@ parallel and a 40,000-character junk line costs one row, nothing more.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,9 +103,8 @@ def classify_lines(lines: DataFrame, header: str = INTAKE_HEADER) -> DataFrame:
     """
     parsed = _fields_frame(lines, header).select("file_name", "line_no", "line", "fields", *typed_columns())
     bad = F.lit(False)
-    for name, dtype in ENROLMENT_COLUMNS:
+    for i, (name, dtype) in enumerate(ENROLMENT_COLUMNS):
         if not isinstance(dtype, T.StringType):
-            i = [n for n, _ in ENROLMENT_COLUMNS].index(name)
             bad = bad | ((F.get(F.col("fields"), i) != F.lit("")) & F.col(name).isNull())
     reason = (
         F.when(F.size("fields") != F.lit(FIELD_COUNT), F.lit("field_count"))
@@ -189,8 +186,3 @@ def intake_load_job(spark: SparkSession, lines_path: str, output_dir: str, heade
     return spark.read.schema(
         "file_name string, data_lines bigint, loaded_rows bigint, quarantined_rows bigint"
     ).parquet(f"{output_dir}/file_counts")
-
-
-def field_names(header: str = INTAKE_HEADER) -> Sequence[str]:
-    """Column names as written in the header."""
-    return header.split(";")

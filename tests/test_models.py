@@ -14,7 +14,7 @@ from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
 from cohortlens.plans import catalog, modeling
-from tests.helpers import assert_frames_match, duckdb_over
+from tests.helpers import duckdb_over
 
 
 @pytest.fixture(scope="module")

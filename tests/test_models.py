@@ -253,3 +253,26 @@ def test_split_parts_keyed_and_random(spark, frame):
     assert train.select("student_id").intersect(test.select("student_id")).count() == 0
     r_train, r_test = feat.split_parts(frame)
     assert r_train.count() + r_test.count() == frame.count()
+
+
+def _multinomial_objective(model, train, reg):
+    indexer, assembler, lr = model.stages[0], model.stages[1], model.stages[2]
+    d = assembler.transform(indexer.transform(train)).select("features", "label").toPandas()
+    x = np.stack(d["features"].map(lambda v: v.toArray()).to_numpy())
+    y = d["label"].to_numpy().astype(int)
+    w, b = lr.coefficientMatrix.toArray(), lr.interceptVector.toArray()
+    z = x @ w.T + b
+    z -= z.max(axis=1, keepdims=True)
+    loss = -(z[np.arange(len(y)), y] - np.log(np.exp(z).sum(axis=1))).mean()
+    return loss + 0.5 * reg * ((w * x.std(axis=0, ddof=1)) ** 2).sum()
+
+
+def test_multinomial_objective_near_optimum(spark, sf_dir):
+    frame = modeling.multiclass_frame(catalog.enrolments(spark, sf_dir)).persist()
+    try:
+        train = feat.train_part(frame)
+        preset = modeling.fit_multiclass(frame)
+        longer = clf.fit_multiclass_logistic(frame, train, modeling.MULTICLASS_FEATURES, "target", max_iter=400, reg=0.01)
+        assert _multinomial_objective(preset, train, 0.01) <= _multinomial_objective(longer, train, 0.01) * 1.01
+    finally:
+        frame.unpersist()

@@ -186,3 +186,83 @@ def intake_load_job(spark: SparkSession, lines_path: str, output_dir: str, heade
     return spark.read.schema(
         "file_name string, data_lines bigint, loaded_rows bigint, quarantined_rows bigint"
     ).parquet(f"{output_dir}/file_counts")
+
+
+# --- Reference SQL (DuckDB, over a view named enrolment_lines) ---------------------------------
+
+def _sql_quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+_SQL_DATA_LINES = f"""
+WITH l AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', '') AS text
+  FROM enrolment_lines
+), d AS (
+  SELECT file_name, line_no, line,
+         list_transform(string_split(text, ';'), lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) AS fields
+  FROM l
+  WHERE NOT regexp_full_match(text, '\\s*') AND text <> {_sql_quote(INTAKE_HEADER)}
+)"""
+
+_SQL_TYPES = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DoubleType: "DOUBLE", T.TimestampType: "TIMESTAMP"}
+
+
+def _sql_field(i: int, dtype: T.DataType) -> str:
+    f = f"fields[{i + 1}]"
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS {_SQL_TYPES[type(dtype)]}) END"
+    if isinstance(dtype, T.DoubleType):
+        pattern = DOUBLE_PATTERN[1:-1]
+        return f"CASE WHEN regexp_full_match({f}, '{pattern}') THEN TRY_CAST({f} AS DOUBLE) END"
+    if isinstance(dtype, T.TimestampType):
+        pattern = TIMESTAMP_PATTERN[1:-1]
+        return f"CASE WHEN regexp_full_match({f}, '{pattern}') THEN TRY_CAST({f} AS TIMESTAMP) END"
+    return f"CASE WHEN {f} <> '' THEN {f} END"
+
+
+_SQL_TYPED = ",\n       ".join(f"{_sql_field(i, t)} AS {n}" for i, (n, t) in enumerate(ENROLMENT_COLUMNS))
+
+SCAN_LINES_SQL = f"""{_SQL_DATA_LINES}
+SELECT file_name, line_no,
+       {_SQL_TYPED}
+FROM d
+"""
+
+_SQL_BAD = " OR ".join(
+    f"(coalesce(fields[{i + 1}], '') <> '' AND ({_sql_field(i, t)}) IS NULL)"
+    for i, (n, t) in enumerate(ENROLMENT_COLUMNS)
+    if not isinstance(t, T.StringType)
+)
+
+QUARANTINED_LINES_SQL = f"""{_SQL_DATA_LINES},
+r AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN len(fields) <> {FIELD_COUNT} THEN 'field_count'
+              WHEN {_SQL_BAD} THEN 'bad_value' END AS reason
+  FROM d
+)
+SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
+"""
+
+_SQL_NAMES = ", ".join(f"({i}, {_sql_quote(n)})" for i, n in enumerate(INTAKE_HEADER.split(";")))
+
+INFER_SCHEMA_SQL = f"""{_SQL_DATA_LINES},
+v AS (
+  SELECT unnest(generate_series(0, {FIELD_COUNT - 1})) AS pos, fields FROM d WHERE len(fields) = {FIELD_COUNT}
+), x AS (SELECT pos, fields[pos + 1] AS v FROM v),
+f AS (
+  SELECT pos,
+         bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS is_int,
+         bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS is_long,
+         bool_and(regexp_full_match(v, '{DOUBLE_PATTERN[1:-1]}')) AS is_double,
+         bool_and(regexp_full_match(v, '{TIMESTAMP_PATTERN[1:-1]}') AND TRY_CAST(v AS TIMESTAMP) IS NOT NULL) AS is_ts
+  FROM x WHERE v <> '' GROUP BY pos
+), names(pos, name) AS (VALUES {_SQL_NAMES})
+SELECT CAST(names.pos + 1 AS INTEGER) AS position, names.name AS "column",
+       CASE WHEN f.is_int IS NULL THEN 'string' WHEN f.is_int THEN 'int' WHEN f.is_long THEN 'bigint'
+            WHEN f.is_double THEN 'double' WHEN f.is_ts THEN 'timestamp' ELSE 'string' END AS inferred_type
+FROM names LEFT JOIN f ON f.pos = names.pos
+ORDER BY position
+"""

@@ -122,3 +122,21 @@ def test_real_intake_partition(spark, sf_dir, scratch):
         assert row["data_lines"] == row["loaded_rows"] + row["quarantined_rows"]
     accepted = intake.classify_lines(spark.read.parquet(f"{sf_dir}/enrolment_lines.parquet")).where("reason IS NULL")
     assert accepted.where(F.col("student_id").isNull() | F.col("submitted_at").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "build,sql",
+    [
+        (intake.scan_lines, intake.SCAN_LINES_SQL),
+        (intake.quarantined_lines, intake.QUARANTINED_LINES_SQL),
+        (intake.infer_schema, intake.INFER_SCHEMA_SQL),
+    ],
+    ids=["scan", "quarantine", "inference"],
+)
+def test_intake_matches_reference_sql(spark, data_root, folder, build, sql):
+    from tests.helpers import assert_frames_match, duckdb_over
+
+    base = f"{data_root}/{folder}"
+    got = build(spark.read.parquet(f"{base}/enrolment_lines.parquet")).toPandas()
+    assert_frames_match(got, duckdb_over(base).sql(sql).df())

@@ -163,3 +163,95 @@ def compare_models(enrolments: DataFrame) -> DataFrame:
         "model string, test_rows bigint, accuracy double, weighted_precision double, "
         "weighted_recall double, weighted_f1 double",
     )
+
+
+# --- Reference SQL (DuckDB, over a view named enrolments) --------------------------------------
+
+_COMPLETE_SQL = (
+    "admission_grade IS NOT NULL AND NOT isnan(admission_grade) AND age IS NOT NULL "
+    "AND sem1_grade IS NOT NULL AND NOT isnan(sem1_grade) AND sem2_grade IS NOT NULL AND NOT isnan(sem2_grade)"
+)
+_PART_SQL = (
+    "CASE WHEN CAST(('0x' || substr(md5('1234:' || CAST(student_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 >= 80 "
+    "THEN 'test' ELSE 'train' END"
+)
+
+INDEX_LABELS_SQL = """
+SELECT target, count(*) AS row_count,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, target ASC) - 1 AS DOUBLE) AS label
+FROM enrolments WHERE target IS NOT NULL GROUP BY target
+"""
+
+ASSEMBLED_FEATURES_SQL = f"""
+SELECT student_id, submitted_at,
+       [CAST(admission_grade AS DOUBLE), CAST(age AS DOUBLE), CAST(sem1_grade AS DOUBLE), CAST(sem2_grade AS DOUBLE)]
+         AS features,
+       CASE WHEN target = 'Graduate' THEN 1.0 ELSE 0.0 END AS label
+FROM enrolments WHERE {_COMPLETE_SQL}
+"""
+
+_NB_FEATURE_UNION = " UNION ALL ".join(f"SELECT '{f}' AS feature, {f} AS v FROM c" for f in FEATURES)
+_NB_BUCKETS = ",\n         ".join(
+    f"(SELECT count(*) FROM cuts WHERE cuts.feature = '{f}' AND cuts.cut <= c.{f}) AS b{j}" for j, f in enumerate(FEATURES)
+)
+_NB_PREFIX = f"""
+WITH c AS (
+  SELECT student_id, submitted_at,
+         CAST(admission_grade AS DOUBLE) AS admission_grade, CAST(age AS DOUBLE) AS age,
+         CAST(sem1_grade AS DOUBLE) AS sem1_grade, CAST(sem2_grade AS DOUBLE) AS sem2_grade,
+         CASE WHEN target = 'Graduate' THEN 1.0 ELSE 0.0 END AS label,
+         {_PART_SQL} AS part
+  FROM enrolments WHERE {_COMPLETE_SQL}
+), long AS ({_NB_FEATURE_UNION}),
+cnt AS (SELECT feature, v, count(*) AS k FROM long GROUP BY feature, v),
+cum AS (
+  SELECT feature, v, sum(k) OVER (PARTITION BY feature ORDER BY v) AS cum, sum(k) OVER (PARTITION BY feature) AS n
+  FROM cnt
+), ps(p) AS (VALUES (0.2), (0.4), (0.6), (0.8)),
+cuts AS (
+  SELECT DISTINCT feature, cut FROM (
+    SELECT feature, p, min(v) FILTER (WHERE CAST(cum AS DOUBLE) >= CAST(p AS DOUBLE) * CAST(n AS DOUBLE)) AS cut
+    FROM cum, ps GROUP BY feature, p)
+), bucketed AS (
+  SELECT student_id, submitted_at, label, part,
+         {_NB_BUCKETS}
+  FROM c
+), s AS (
+  SELECT label, count(*) AS n_c, {", ".join(f"CAST(sum(b{j}) AS DOUBLE) AS s{j}" for j in range(len(FEATURES)))}
+  FROM bucketed WHERE part = 'train' GROUP BY label
+), t AS (
+  SELECT *, ln((n_c + 1.0) / (sum(n_c) OVER () + count(*) OVER ())) AS log_prior,
+         {" + ".join(f"s{j}" for j in range(len(FEATURES)))} AS s_all
+  FROM s
+), params AS (
+  {" UNION ALL ".join(f"SELECT label, '{f}' AS feature, {j} AS j, log_prior, ln((s{j} + 1.0) / (s_all + {float(len(FEATURES))})) AS log_likelihood FROM t" for j, f in enumerate(FEATURES))}
+)"""
+
+NAIVE_BAYES_CLOSED_FORM_SQL = _NB_PREFIX + "\nSELECT label, feature, log_prior, log_likelihood FROM params\n"
+
+_NB_PARAMS_ROW = ",\n         ".join(
+    [f"max(log_prior) FILTER (WHERE label = {k}.0) AS pr{k}" for k in (0, 1)]
+    + [f"max(log_likelihood) FILTER (WHERE label = {k}.0 AND j = {j}) AS l{k}{j}" for k in (0, 1) for j in range(len(FEATURES))]
+)
+
+
+def _nb_score_sql(k: int) -> str:
+    terms = " + ".join(f"(SELECT l{k}{j} FROM pv) * b{j}" for j in range(len(FEATURES)))
+    return f"(SELECT pr{k} FROM pv) + {terms}"
+
+
+NAIVE_BAYES_BATCH_SCORE_SQL = (
+    _NB_PREFIX
+    + f""", pv AS (
+  SELECT {_NB_PARAMS_ROW}
+  FROM params
+), w AS (
+  SELECT student_id, submitted_at, label, {_nb_score_sql(0)} AS s0, {_nb_score_sql(1)} AS s1
+  FROM bucketed WHERE part = 'test'
+)
+SELECT student_id, submitted_at, label,
+       CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction,
+       [1.0 / (1.0 + exp(s1 - s0)), 1.0 / (1.0 + exp(s0 - s1))] AS probability
+FROM w
+"""
+)

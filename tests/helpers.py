@@ -54,6 +54,13 @@ def assert_frames_match(got: pd.DataFrame, expected: pd.DataFrame, rel: float =
             close = (a - b).abs() <= rel * (1 + b.abs())
             bad = ~(both_null | close)
             assert not bad.any(), f"column {c}: {a[bad].head().tolist()} vs {b[bad].head().tolist()}"
+        elif any(isinstance(x, tuple) for x in a):
+            for x, y in zip(a, b):
+                assert (x is None) == (y is None), f"column {c}: {x} vs {y}"
+                if x is not None:
+                    assert len(x) == len(y) and all(
+                        abs(float(p) - float(q)) <= rel * (1 + abs(float(q))) for p, q in zip(x, y)
+                    ), f"column {c}: {x} vs {y}"
         else:
             sa = [str(_plain(x)) if _plain(x) is not None else None for x in a]
             sb = [str(_plain(x)) if _plain(x) is not None else None for x in b]

@@ -276,3 +276,21 @@ def test_multinomial_objective_near_optimum(spark, sf_dir):
         assert _multinomial_objective(preset, train, 0.01) <= _multinomial_objective(longer, train, 0.01) * 1.01
     finally:
         frame.unpersist()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (catalog.index_labels, modeling.INDEX_LABELS_SQL),
+        (catalog.assembled_features, modeling.ASSEMBLED_FEATURES_SQL),
+        (catalog.naive_bayes_closed_form, modeling.NAIVE_BAYES_CLOSED_FORM_SQL),
+        (catalog.naive_bayes_batch_score, modeling.NAIVE_BAYES_BATCH_SCORE_SQL),
+    ],
+    ids=["index_labels", "assembled_features", "naive_bayes", "batch_score"],
+)
+def test_model_queries_match_reference_sql(spark, data_root, folder, query, sql):
+    from tests.helpers import assert_frames_match
+
+    base = f"{data_root}/{folder}"
+    assert_frames_match(query(spark, base).toPandas(), duckdb_over(base).sql(sql).df(), rel=1e-9)

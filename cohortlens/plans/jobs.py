@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,21 @@ from cohortlens.plans import modeling, reports
 from cohortlens.sources.reports_io import count_written, read_report, write_report
 from cohortlens.sources.tables import read_current_students, read_enrolments
 
+@contextmanager
+def kept(df: DataFrame):
+    """Persist a DataFrame that a job reads several times, and release it afterwards.
+
+    Used for the narrow feature frames of the model jobs: fitting makes
+    several passes and scoring one more.  Lost blocks are recomputed from
+    the lineage, so an executor loss costs time, not correctness.
+    """
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 METRICS_SCHEMA = (
     "test_rows bigint, accuracy double, weighted_precision double, weighted_recall double, weighted_f1 double"
 )
@@ -85,15 +101,10 @@ def dashboard_data_job(spark: SparkSession, enrolments_path: str, output_dir: st
 
 
 def _train_save_evaluate(spark: SparkSession, enrolments_path: str, output_dir: str, name: str) -> DataFrame:
-    # The four-feature frame is read for fitting (several passes) and for
-    # scoring; it is a narrow projection, so it is kept for the job's length.
-    frame = modeling.graduation_frame(read_enrolments(spark, enrolments_path)).persist()
-    try:
+    with kept(modeling.graduation_frame(read_enrolments(spark, enrolments_path))) as frame:
         model = modeling.fit_named(name, frame)
         clf.save_model(model, f"{output_dir}/model")
         write_report(modeling.held_out_metrics(model, frame), f"{output_dir}/metrics")
-    finally:
-        frame.unpersist()
     return read_report(spark, f"{output_dir}/metrics", METRICS_SCHEMA)
 
 
@@ -119,12 +130,12 @@ def naive_bayes_job(spark: SparkSession, enrolments_path: str, output_dir: str)
 
 def multiclass_logistic_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
     """Three-class (one class per stored outcome) logistic regression on age and admission grade."""
-    frame = modeling.multiclass_frame(read_enrolments(spark, enrolments_path))
-    model = modeling.fit_multiclass(frame)
-    clf.save_model(model, f"{output_dir}/model")
-    scored = model.transform(feat.test_part(frame))
-    metrics = classification_metrics(scored).selectExpr("rows AS test_rows", "accuracy")
-    write_report(metrics, f"{output_dir}/metrics")
+    with kept(modeling.multiclass_frame(read_enrolments(spark, enrolments_path))) as frame:
+        model = modeling.fit_multiclass(frame)
+        clf.save_model(model, f"{output_dir}/model")
+        scored = model.transform(feat.test_part(frame))
+        metrics = classification_metrics(scored).selectExpr("rows AS test_rows", "accuracy")
+        write_report(metrics, f"{output_dir}/metrics")
     return read_report(spark, f"{output_dir}/metrics", "test_rows bigint, accuracy double")
 
 
@@ -172,34 +183,36 @@ def model_save_load_check(spark: SparkSession, enrolments_path: str, output_dir:
     Both models are applied to the same rows one after the other, so no join
     or row identifier is needed to line the scores up.
     """
-    frame = modeling.graduation_frame(read_enrolments(spark, enrolments_path))
-    train = feat.train_part(frame)
-    cuts = feat.quantile_cuts(train, modeling.FEATURES, relative_error=modeling.BUCKET_RELATIVE_ERROR)
-    fitted = clf.fit_naive_bayes(train, cuts, smoothing=modeling.NAIVE_BAYES_SMOOTHING)
-    path = f"{output_dir}/model"
-    clf.save_model(fitted, path)
-    clf.save_model(fitted, path)
-    reloaded = True
-    try:
-        loaded = clf.load_model(path)
-    except Exception:
-        reloaded = False
-        loaded = fitted
-    first = fitted.transform(feat.test_part(frame)).select(
-        *modeling.FEATURES,
-        F.col("prediction").alias("p1"),
-        vector_to_array(F.col("probability")).alias("q1"),
-    )
-    both = loaded.transform(first).select(
-        "p1", "q1", F.col("prediction").alias("p2"), vector_to_array(F.col("probability")).alias("q2")
-    )
-    differs = (F.col("p1") != F.col("p2")) | F.exists(
-        F.arrays_zip("q1", "q2"), lambda z: F.abs(z["q1"] - z["q2"]) > F.lit(1e-12)
-    )
-    return both.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(differs).alias("differing_rows"),
-    ).select("test_rows", "differing_rows", F.lit(reloaded).alias("reloaded"))
+    with kept(modeling.graduation_frame(read_enrolments(spark, enrolments_path))) as frame:
+        train = feat.train_part(frame)
+        cuts = feat.quantile_cuts(train, modeling.FEATURES, relative_error=modeling.BUCKET_RELATIVE_ERROR)
+        fitted = clf.fit_naive_bayes(train, cuts, smoothing=modeling.NAIVE_BAYES_SMOOTHING)
+        path = f"{output_dir}/model"
+        clf.save_model(fitted, path)
+        clf.save_model(fitted, path)
+        reloaded = True
+        try:
+            loaded = clf.load_model(path)
+        except Exception:
+            reloaded = False
+            loaded = fitted
+        first = fitted.transform(feat.test_part(frame)).select(
+            *modeling.FEATURES,
+            F.col("prediction").alias("p1"),
+            vector_to_array(F.col("probability")).alias("q1"),
+        )
+        both = loaded.transform(first).select(
+            "p1", "q1", F.col("prediction").alias("p2"), vector_to_array(F.col("probability")).alias("q2")
+        )
+        differs = (F.col("p1") != F.col("p2")) | F.exists(
+            F.arrays_zip("q1", "q2"), lambda z: F.abs(z["q1"] - z["q2"]) > F.lit(1e-12)
+        )
+        result = both.agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.count_if(differs).alias("differing_rows"),
+        ).select("test_rows", "differing_rows", F.lit(reloaded).alias("reloaded"))
+        write_report(result, f"{output_dir}/check")
+    return read_report(spark, f"{output_dir}/check", "test_rows bigint, differing_rows bigint, reloaded boolean")
 
 
 JOBS = {

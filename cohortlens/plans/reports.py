@@ -608,13 +608,19 @@ DROPOUT_BY_COURSE_SQL = _dropout_sql("course")
 
 def dropout_by_cohort_year(enrolments: DataFrame) -> DataFrame:
     """Per cohort year: rows, dropouts, dropout rate and that year's mean economic measures."""
-    rates = _dropout_rate_by(enrolments, "cohort_year").select(
-        "cohort_year", "total_count", "dropout_count", "dropout_rate"
+    measures = ["unemployment_rate", "inflation_rate", "gdp"]
+    grouped = enrolments.groupBy("cohort_year").agg(
+        F.count(F.lit(1)).alias("total_count"),
+        F.count_if(F.col(OUTCOME) == F.lit(DROPOUT)).alias("dropout_count"),
+        *[F.avg(null_if_nan(m)).alias(m) for m in measures],
     )
-    economy = enrolments.groupBy("cohort_year").agg(
-        *[F.avg(null_if_nan(m)).alias(m) for m in ["unemployment_rate", "inflation_rate", "gdp"]]
+    return grouped.select(
+        "cohort_year",
+        "total_count",
+        "dropout_count",
+        percent_of(F.col("dropout_count"), F.col("total_count")).alias("dropout_rate"),
+        *measures,
     )
-    return rates.join(economy, "cohort_year")
 
 
 DROPOUT_BY_COHORT_YEAR_SQL = """

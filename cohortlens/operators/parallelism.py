@@ -2,21 +2,37 @@
 
 A table stored as a few large Parquet row groups is read by a few tasks.
 That is fine for a scan followed by a partial aggregation, but per-row work
-that dominates the cost (parsing text, Arrow batches for a pandas kernel,
-iterative model fitting) would then run on those few cores only.  When an
-input has fewer partitions than the session's default parallelism its rows
-are dealt round-robin over that many partitions; on a large input with many
-splits nothing changes and no shuffle is added.
+that dominates the cost (parsing text, iterative model fitting) would then
+run on those few cores only.  When an input has fewer partitions than the
+session's default parallelism *and* is small, its rows are dealt round-robin
+over that many partitions.  Large inputs are never reshuffled: they already
+arrive in many splits, and a round-robin pass over them would cost a full
+shuffle.  Round-robin repartitioning sorts rows locally first, so a retried
+task reproduces the same partitions after an executor loss.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Inputs above this estimated size are left as they are.
+SPREAD_MAX_BYTES = 4 * 1024**3
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df``, repartitioned round-robin when it has fewer than ``min_partitions`` partitions."""
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of the optimized plan, or None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """``df``, dealt round-robin over ``min_partitions`` partitions when it is small and under-partitioned."""
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = estimated_bytes(df)
+    if size is None or size > max_bytes:
+        return df
+    return df.repartition(target)

@@ -1,0 +1,25 @@
+"""Spreading small, under-partitioned inputs; leaving large ones alone."""
+
+from __future__ import annotations
+
+from cohortlens.operators.parallelism import estimated_bytes, spread
+
+
+def test_small_single_partition_input_is_spread(spark):
+    df = spark.range(1000).coalesce(1)
+    target = spark.sparkContext.defaultParallelism
+    out = spread(df)
+    assert out.rdd.getNumPartitions() == max(target, 1) or target <= 1
+    assert sorted(r["id"] for r in out.collect()) == list(range(1000))
+
+
+def test_large_input_is_left_alone(spark):
+    df = spark.range(1000).coalesce(1)
+    assert estimated_bytes(df) is not None
+    out = spread(df, max_bytes=1)
+    assert out.rdd.getNumPartitions() == 1
+
+
+def test_well_partitioned_input_is_left_alone(spark):
+    df = spark.range(1000).repartition(3)
+    assert spread(df, min_partitions=2).rdd.getNumPartitions() == 3

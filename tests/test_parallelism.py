@@ -9,7 +9,8 @@ def test_small_single_partition_input_is_spread(spark):
     df = spark.range(1000).coalesce(1)
     target = spark.sparkContext.defaultParallelism
     out = spread(df)
-    assert out.rdd.getNumPartitions() == max(target, 1) or target <= 1
+    if target > 1:
+        assert out.rdd.getNumPartitions() == target
     assert sorted(r["id"] for r in out.collect()) == list(range(1000))
 
 

@@ -253,3 +253,23 @@ def test_rule_metrics_laws(spark, odd_dir):
     assert not math.isclose(
         m["weighted_f1"], 2 * m["weighted_precision"] * m["weighted_recall"] / (m["weighted_precision"] + m["weighted_recall"])
     )
+
+
+def test_exact_summary_methods_agree(spark, odd_dir):
+    from cohortlens.operators.summary import five_number_summary
+
+    e = catalog.enrolments(spark, odd_dir)
+    measures = ["sem1_grade", "sem2_grade", "admission_grade", "gdp"]
+    a = five_number_summary(e, "target", measures, method="counts").toPandas()
+    b = five_number_summary(e, "target", measures, method="percentile").toPandas()
+    assert_frames_match(a, b, rel=1e-12)
+
+
+def test_summary_of_a_group_without_values(spark):
+    from cohortlens.operators.summary import five_number_summary
+
+    # Made-up rows: group "b" has only a null and a NaN.
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None), ("b", float("nan"))], "k string, x double")
+    got = {r["k"]: r for r in five_number_summary(df, "k", ["x"]).collect()}
+    assert (got["a"]["min"], got["a"]["q1"], got["a"]["median"], got["a"]["q3"], got["a"]["max"]) == (1.0, 1.5, 2.0, 2.5, 3.0)
+    assert all(got["b"][c] is None for c in ["min", "q1", "median", "q3", "max"])

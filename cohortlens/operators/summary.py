@@ -55,24 +55,24 @@ def _by_percentile(df: DataFrame, key: str, measures: Sequence[str], exact: bool
 def _by_counts(df: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(m).alias("measure"), null_if_nan(m).alias("value")) for m in measures])
     long = df.select(F.col(key), F.explode(pairs).alias("p")).select(key, "p.measure", "p.value")
-    counted = long.groupBy(key, "measure", "value").agg(F.count(F.lit(1)).alias("k"))
-    present = F.when(F.col("value").isNotNull(), F.col("k")).otherwise(F.lit(0))
+    counted = long.groupBy(key, "measure", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    present = F.when(F.col("value").isNotNull(), F.col("_rows")).otherwise(F.lit(0))
     group = Window.partitionBy(key, "measure")
     running = group.orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.select(
         key,
         "measure",
         "value",
-        F.sum(present).over(running).alias("cum"),
-        F.sum(present).over(group).alias("n"),
+        F.sum(present).over(running).alias("_cum"),
+        F.sum(present).over(group).alias("_n"),
     )
     aggs = [F.min("value").alias("min"), F.max("value").alias("max")]
     for p, name in zip(QUARTILES, _NAMES):
-        pos = F.lit(p) * (F.col("n") - F.lit(1)).cast("double")
+        pos = F.lit(p) * (F.col("_n") - F.lit(1)).cast("double")
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [
-            F.min(F.when(F.col("cum") > lo, F.col("value"))).alias(f"{name}_lo"),
-            F.min(F.when(F.col("cum") > hi, F.col("value"))).alias(f"{name}_hi"),
+            F.min(F.when(F.col("_cum") > lo, F.col("value"))).alias(f"{name}_lo"),
+            F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias(f"{name}_hi"),
             F.first(pos - lo).alias(f"{name}_frac"),
         ]
     per_group = ranked.groupBy(key, "measure").agg(*aggs)

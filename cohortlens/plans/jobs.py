@@ -27,6 +27,7 @@ from cohortlens.plans import modeling, reports
 from cohortlens.sources.reports_io import count_written, read_report, write_report
 from cohortlens.sources.tables import read_current_students, read_enrolments
 
+
 @contextmanager
 def kept(df: DataFrame):
     """Persist a DataFrame that a job reads several times, and release it afterwards.

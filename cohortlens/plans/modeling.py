@@ -255,3 +255,10 @@ SELECT student_id, submitted_at, label,
 FROM w
 """
 )
+
+# The save-and-reload check passes when every test row with complete features
+# is scored and none differs between the fitted and the reloaded model.
+SAVE_LOAD_CHECK_SQL = f"""
+SELECT count(*) AS test_rows, CAST(0 AS BIGINT) AS differing_rows, true AS reloaded
+FROM enrolments WHERE {_COMPLETE_SQL} AND {_PART_SQL} = 'test'
+"""

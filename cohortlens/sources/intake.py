@@ -266,3 +266,16 @@ SELECT CAST(names.pos + 1 AS INTEGER) AS position, names.name AS "column",
 FROM names LEFT JOIN f ON f.pos = names.pos
 ORDER BY position
 """
+
+INTAKE_FILE_COUNTS_SQL = f"""{_SQL_DATA_LINES},
+r AS (
+  SELECT file_name,
+         CASE WHEN len(fields) <> {FIELD_COUNT} THEN 'field_count'
+              WHEN {_SQL_BAD} THEN 'bad_value' END AS reason
+  FROM d
+)
+SELECT file_name, count(*) AS data_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS loaded_rows,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_rows
+FROM r GROUP BY file_name
+"""

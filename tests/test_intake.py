@@ -117,7 +117,11 @@ def test_load_job_partitions_lines_and_replaces_output(spark, lines, scratch):
 
 
 def test_real_intake_partition(spark, sf_dir, scratch):
-    r = intake.intake_load_job(spark, f"{sf_dir}/enrolment_lines.parquet", scratch).collect()
+    from tests.helpers import assert_frames_match, duckdb_over
+
+    loaded = intake.intake_load_job(spark, f"{sf_dir}/enrolment_lines.parquet", scratch)
+    assert_frames_match(loaded.toPandas(), duckdb_over(sf_dir).sql(intake.INTAKE_FILE_COUNTS_SQL).df())
+    r = loaded.collect()
     for row in r:
         assert row["data_lines"] == row["loaded_rows"] + row["quarantined_rows"]
     accepted = intake.classify_lines(spark.read.parquet(f"{sf_dir}/enrolment_lines.parquet")).where("reason IS NULL")

@@ -252,3 +252,44 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+# --- Reference SQL for the report indexes (DuckDB, over a view named enrolments) -----------------
+
+def _distinct_count_sql(report: str, expr: str, times: int = 1) -> str:
+    return f"SELECT '{report}' AS report, CAST({times} * count(*) AS BIGINT) AS rows FROM (SELECT DISTINCT {expr} FROM enrolments)"
+
+
+DESCRIPTIVE_INDEX_SQL = "\nUNION ALL\n".join(
+    [
+        _distinct_count_sql("previous_grade_counts", "previous_grade"),
+        _distinct_count_sql("gender_outcome_counts", "gender, target"),
+        f"SELECT 'feature_correlations' AS report, CAST({len(reports.NUMERIC_NAMES) * (len(reports.NUMERIC_NAMES) - 1) // 2} AS BIGINT) AS rows",
+        _distinct_count_sql("sem1_grade_counts", "sem1_grade"),
+        _distinct_count_sql("marital_outcome_counts", "marital_status, target"),
+        "SELECT 'grade_pairs' AS report, CAST(count(*) AS BIGINT) AS rows FROM enrolments",
+    ]
+)
+
+_BIN_SQL = (
+    "CASE WHEN admission_grade IS NULL OR isnan(admission_grade) THEN NULL "
+    "ELSE CAST(floor(admission_grade) AS INTEGER) END"
+)
+
+DASHBOARD_INDEX_SQL = "\nUNION ALL\n".join(
+    [
+        _distinct_count_sql("outcome_share", "target"),
+        _distinct_count_sql("dropout_by_admission_grade", _BIN_SQL),
+        _distinct_count_sql("semester_grade_box", "target", times=2),
+        _distinct_count_sql("dropout_by_scholarship", "scholarship"),
+        _distinct_count_sql("dropout_by_age", "age"),
+        _distinct_count_sql("dropout_by_mother_qualification", "mother_qualification"),
+        _distinct_count_sql("dropout_by_father_qualification", "father_qualification"),
+        _distinct_count_sql("outcomes_by_mother_occupation", "mother_occupation"),
+        _distinct_count_sql("outcomes_by_father_occupation", "father_occupation"),
+        _distinct_count_sql("mean_grade_by_units", "sem1_enrolled"),
+        _distinct_count_sql("unemployment_box", "target"),
+        _distinct_count_sql("inflation_box", "target"),
+        _distinct_count_sql("gdp_box", "target"),
+    ]
+)

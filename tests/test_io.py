@@ -75,3 +75,14 @@ def test_read_delimited_with_and_without_schema(spark, scratch):
         (1, 130.0, None, "Enrolled"),
         (1, 120.5, 19, "Graduate"),
     ]
+
+
+def test_job_indexes_match_reference_sql(spark, odd_dir, scratch):
+    from cohortlens.plans import jobs
+    from tests.helpers import duckdb_over
+
+    con = duckdb_over(odd_dir)
+    got = jobs.descriptive_reports_job(spark, f"{odd_dir}/enrolments.parquet", f"{scratch}/d").toPandas()
+    assert_frames_match(got, con.sql(jobs.DESCRIPTIVE_INDEX_SQL).df())
+    got = jobs.dashboard_data_job(spark, f"{odd_dir}/enrolments.parquet", f"{scratch}/b").toPandas()
+    assert_frames_match(got, con.sql(jobs.DASHBOARD_INDEX_SQL).df())

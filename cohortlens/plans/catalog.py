@@ -126,6 +126,7 @@ def _job(fn, name: str):
 
 descriptive_reports_job = _job(jobs.descriptive_reports_job, "descriptive_reports_job")
 dashboard_data_job = _job(jobs.dashboard_data_job, "dashboard_data_job")
+latest_dashboard_data_job = _job(jobs.latest_dashboard_data_job, "latest_dashboard_data_job")
 binary_logistic_job = _job(jobs.binary_logistic_job, "binary_logistic_job")
 multiclass_logistic_job = _job(jobs.multiclass_logistic_job, "multiclass_logistic_job")
 decision_tree_job = _job(jobs.decision_tree_job, "decision_tree_job")

@@ -76,8 +76,16 @@ DASHBOARD_FEEDS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def _write_reports(spark: SparkSession, enrolments_path: str, output_dir: str, catalog) -> DataFrame:
+def _write_reports(
+    spark: SparkSession, enrolments_path: str, output_dir: str, catalog, latest_only: bool = False
+) -> DataFrame:
     enrolments = read_enrolments(spark, enrolments_path)
+    if latest_only:
+        # Each report re-reads its own columns; the latest records are
+        # written once so the reports share one deduplication.
+        latest_path = f"{output_dir}/_latest_records"
+        reports.latest_student_records(enrolments).write.mode("overwrite").parquet(latest_path)
+        enrolments = read_enrolments(spark, latest_path)
     index = []
     for name, build in catalog.items():
         path = f"{output_dir}/{name}"
@@ -101,6 +109,15 @@ def dashboard_data_job(spark: SparkSession, enrolments_path: str, output_dir: st
     return _write_reports(spark, enrolments_path, output_dir, DASHBOARD_FEEDS)
 
 
+def latest_dashboard_data_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
+    """The thirteen dashboard feeds over each student's latest record only.
+
+    Corrections and resubmissions are collapsed first (latest ``submitted_at``
+    per student), so every student counts once in every chart.
+    """
+    return _write_reports(spark, enrolments_path, output_dir, DASHBOARD_FEEDS, latest_only=True)
+
+
 def _train_save_evaluate(spark: SparkSession, enrolments_path: str, output_dir: str, name: str) -> DataFrame:
     with kept(modeling.graduation_frame(read_enrolments(spark, enrolments_path))) as frame:
         model = modeling.fit_named(name, frame)
@@ -219,6 +236,7 @@ def model_save_load_check(spark: SparkSession, enrolments_path: str, output_dir:
 JOBS = {
     "descriptive-reports": descriptive_reports_job,
     "dashboard-data": dashboard_data_job,
+    "latest-dashboard-data": latest_dashboard_data_job,
     "binary-logistic": binary_logistic_job,
     "multiclass-logistic": multiclass_logistic_job,
     "decision-tree": decision_tree_job,
@@ -293,3 +311,8 @@ DASHBOARD_INDEX_SQL = "\nUNION ALL\n".join(
         _distinct_count_sql("gdp_box", "target"),
     ]
 )
+
+LATEST_DASHBOARD_INDEX_SQL = (
+    "WITH enrolments AS (SELECT * FROM enrolments "
+    "QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY submitted_at DESC) = 1)\n" + DASHBOARD_INDEX_SQL
+)

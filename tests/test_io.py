@@ -86,3 +86,14 @@ def test_job_indexes_match_reference_sql(spark, odd_dir, scratch):
     assert_frames_match(got, con.sql(jobs.DESCRIPTIVE_INDEX_SQL).df())
     got = jobs.dashboard_data_job(spark, f"{odd_dir}/enrolments.parquet", f"{scratch}/b").toPandas()
     assert_frames_match(got, con.sql(jobs.DASHBOARD_INDEX_SQL).df())
+
+
+def test_latest_dashboard_counts_each_student_once(spark, odd_dir, scratch):
+    from cohortlens.plans import jobs
+    from tests.helpers import duckdb_over
+
+    got = jobs.latest_dashboard_data_job(spark, f"{odd_dir}/enrolments.parquet", scratch).toPandas()
+    assert_frames_match(got, duckdb_over(odd_dir).sql(jobs.LATEST_DASHBOARD_INDEX_SQL).df())
+    share = read_report(spark, f"{scratch}/outcome_share", "target string, count bigint, percentage double")
+    students = catalog.enrolments(spark, odd_dir).select("student_id").distinct().count()
+    assert sum(r["count"] for r in share.collect()) == students

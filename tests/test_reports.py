@@ -273,3 +273,26 @@ def test_summary_of_a_group_without_values(spark):
     got = {r["k"]: r for r in five_number_summary(df, "k", ["x"]).collect()}
     assert (got["a"]["min"], got["a"]["q1"], got["a"]["median"], got["a"]["q3"], got["a"]["max"]) == (1.0, 1.5, 2.0, 2.5, 3.0)
     assert all(got["b"][c] is None for c in ["min", "q1", "median", "q3", "max"])
+
+
+def test_value_counts_group_nan_once_and_sort_nulls_first_nan_last(spark):
+    # Made-up rows: two NaN grades, a null grade and two numbers.
+    when = dt.datetime(2024, 1, 1)
+    grades = [float("nan"), 12.5, None, float("nan"), 10.0]
+    df = enrolment_rows(spark, [{"student_id": i, "submitted_at": when, "previous_grade": g} for i, g in enumerate(grades)])
+    rows = reports.previous_grade_counts(df).collect()
+    assert [r["count"] for r in rows] == [1, 1, 1, 2]
+    assert rows[0]["previous_grade"] is None and rows[1]["previous_grade"] == 10.0 and math.isnan(rows[3]["previous_grade"])
+
+
+def test_outcome_variants_are_their_own_values(spark):
+    # Made-up outcomes with case and spacing variants.
+    when = dt.datetime(2024, 1, 1)
+    outcomes = ["Graduate", "graduate", "Graduate ", None, "Dropout", "Dropout"]
+    df = enrolment_rows(spark, [{"student_id": i, "submitted_at": when, "target": t} for i, t in enumerate(outcomes)])
+    share = {r["target"]: r["count"] for r in reports.outcome_share(df).collect()}
+    assert share == {"Graduate": 1, "graduate": 1, "Graduate ": 1, None: 1, "Dropout": 2}
+    labels = [r["label"] for r in reports.graduation_labels(df).orderBy("student_id").collect()]
+    assert labels == [1.0, 0.0, 0.0, 0.0, 0.0, 0.0]
+    cells = reports.dropout_by_scholarship(df).head()
+    assert (cells["dropout"], cells["enrolled"], cells["graduate"], cells["total"]) == (2, 0, 1, 3)

@@ -107,6 +107,7 @@ naive_bayes_closed_form = _report(modeling.naive_bayes_closed_form)
 naive_bayes_batch_score = _report(modeling.naive_bayes_batch_score)
 assembled_model_scores = _report(modeling.assembled_model_scores)
 compare_models = _report(modeling.compare_models)
+compare_models_on_latest_records = _report(modeling.compare_models_on_latest_records)
 
 
 # --- Jobs that write below the session's checkpoint folder ------------------------------------

@@ -19,7 +19,7 @@ from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
 from cohortlens.operators.parallelism import spread
-from cohortlens.operators.records import complete_condition
+from cohortlens.operators.records import complete_condition, latest_records
 from cohortlens.plans.reports import MODEL_FEATURES, OUTCOME
 
 FEATURES = MODEL_FEATURES
@@ -143,6 +143,15 @@ def held_out_metrics(model: PipelineModel, frame: DataFrame) -> DataFrame:
     return classification_metrics(scored).withColumnRenamed("rows", "test_rows")
 
 
+def compare_models_on_latest_records(enrolments: DataFrame) -> DataFrame:
+    """The four classifiers compared on each student's latest record only.
+
+    With one record per student, an earlier record cannot train a model that
+    is then tested on its correction.
+    """
+    return compare_models(latest_records(enrolments, "student_id", "submitted_at"))
+
+
 def compare_models(enrolments: DataFrame) -> DataFrame:
     """The four classifiers on the same split and features, one metrics row each.
 

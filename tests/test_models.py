@@ -13,7 +13,7 @@ from cohortlens.functions.columns import keyed_split_part
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
-from cohortlens.plans import catalog, modeling
+from cohortlens.plans import catalog, modeling, reports
 from tests.helpers import duckdb_over
 
 
@@ -294,3 +294,13 @@ def test_model_queries_match_reference_sql(spark, data_root, folder, query, sql)
 
     base = f"{data_root}/{folder}"
     assert_frames_match(query(spark, base).toPandas(), duckdb_over(base).sql(sql).df(), rel=1e-9)
+
+
+def test_model_comparison_on_latest_records(spark, odd_dir):
+    rows = catalog.compare_models_on_latest_records(spark, odd_dir).collect()
+    latest = reports.latest_student_records(catalog.enrolments(spark, odd_dir))
+    students = modeling.graduation_frame(latest)
+    test = feat.test_part(students)
+    assert {r["test_rows"] for r in rows} == {test.count()}
+    for r in rows:
+        assert r["weighted_recall"] == pytest.approx(r["accuracy"], abs=1e-12)

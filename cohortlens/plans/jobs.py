@@ -24,6 +24,7 @@ from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
 from cohortlens.operators.records import complete_condition
 from cohortlens.plans import modeling, reports
+from cohortlens.plans.concurrency import run_concurrently
 from cohortlens.sources.reports_io import count_written, read_report, write_report
 from cohortlens.sources.tables import read_current_students, read_enrolments
 
@@ -86,8 +87,7 @@ def _write_reports(
         latest_path = f"{output_dir}/_latest_records"
         reports.latest_student_records(enrolments).write.mode("overwrite").parquet(latest_path)
         enrolments = read_enrolments(spark, latest_path)
-    index = []
-    for name, build in catalog.items():
+    def write_one(name: str, build: Callable[[DataFrame], DataFrame]) -> tuple[str, int]:
         path = f"{output_dir}/{name}"
         report = build(enrolments)
         write_report(report, path)
@@ -95,7 +95,9 @@ def _write_reports(
         # Parquet answers from file footers; a grouped report is small, so its
         # written lines are counted directly.
         n = report.count() if name in ROW_LEVEL_REPORTS else count_written(spark, path)
-        index.append((name, n))
+        return name, n
+
+    index = run_concurrently([lambda n=n, b=b: write_one(n, b) for n, b in catalog.items()])
     return spark.createDataFrame(index, INDEX_SCHEMA)
 
 

@@ -20,6 +20,7 @@ from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
 from cohortlens.operators.parallelism import spread
 from cohortlens.operators.records import complete_condition, latest_records
+from cohortlens.plans.concurrency import run_concurrently
 from cohortlens.plans.reports import MODEL_FEATURES, OUTCOME
 
 FEATURES = MODEL_FEATURES
@@ -160,11 +161,14 @@ def compare_models(enrolments: DataFrame) -> DataFrame:
     """
     spark = enrolments.sparkSession
     frame = graduation_frame(enrolments).persist()
+
+    def evaluate(name: str) -> tuple:
+        m = held_out_metrics(fit_named(name, frame), frame).head()
+        return (name, m["test_rows"], m["accuracy"], m["weighted_precision"], m["weighted_recall"], m["weighted_f1"])
+
     try:
-        rows = []
-        for name in MODEL_NAMES:
-            m = held_out_metrics(fit_named(name, frame), frame).head()
-            rows.append((name, m["test_rows"], m["accuracy"], m["weighted_precision"], m["weighted_recall"], m["weighted_f1"]))
+        frame.count()
+        rows = run_concurrently([lambda n=n: evaluate(n) for n in MODEL_NAMES])
     finally:
         frame.unpersist()
     return spark.createDataFrame(

@@ -24,3 +24,24 @@ def test_large_input_is_left_alone(spark):
 def test_well_partitioned_input_is_left_alone(spark):
     df = spark.range(1000).repartition(3)
     assert spread(df, min_partitions=2).rdd.getNumPartitions() == 3
+
+
+def test_concurrent_actions_keep_order_and_raise():
+    import pytest
+
+    from cohortlens.plans.concurrency import run_concurrently
+
+    assert run_concurrently([lambda i=i: i * i for i in range(7)], max_workers=3) == [i * i for i in range(7)]
+
+    def boom():
+        raise ValueError("no")
+
+    with pytest.raises(ValueError):
+        run_concurrently([lambda: 1, boom], max_workers=2)
+
+
+def test_concurrent_spark_actions(spark):
+    from cohortlens.plans.concurrency import run_concurrently
+
+    counts = run_concurrently([lambda n=n: spark.range(n).count() for n in (10, 20, 30, 40)])
+    assert counts == [10, 20, 30, 40]

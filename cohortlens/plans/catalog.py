@@ -184,6 +184,11 @@ def infer_intake_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return intake.infer_schema(_lines(spark, base_dir))
 
 
+def intake_dashboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the intake lines and write the dashboard feeds over the latest accepted records."""
+    return jobs.intake_dashboard_job(spark, table_path(base_dir, "enrolment_lines"), scratch_path(spark, "intake_dashboard"))
+
+
 def intake_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the intake lines into typed and quarantine tables; counts per file."""
     return intake.intake_load_job(spark, table_path(base_dir, "enrolment_lines"), scratch_path(spark, "intake_load"))

@@ -25,6 +25,7 @@ from cohortlens.operators.metrics import classification_metrics
 from cohortlens.operators.records import complete_condition
 from cohortlens.plans import modeling, reports
 from cohortlens.plans.concurrency import run_concurrently
+from cohortlens.sources.intake import ACCEPTED_ROWS_SQL, intake_load_job
 from cohortlens.sources.reports_io import count_written, read_report, write_report
 from cohortlens.sources.tables import read_current_students, read_enrolments
 
@@ -235,6 +236,18 @@ def model_save_load_check(spark: SparkSession, enrolments_path: str, output_dir:
     return read_report(spark, f"{output_dir}/check", "test_rows bigint, differing_rows bigint, reloaded boolean")
 
 
+def intake_dashboard_job(spark: SparkSession, lines_path: str, output_dir: str) -> DataFrame:
+    """Load delivered intake files and refresh the dashboard feeds from them.
+
+    The intake load writes the typed and quarantine tables below
+    ``<output>/intake``; the thirteen feeds are then written below
+    ``<output>/dashboard`` over each student's latest accepted record.
+    Returns one index row per feed.
+    """
+    intake_load_job(spark, lines_path, f"{output_dir}/intake")
+    return latest_dashboard_data_job(spark, f"{output_dir}/intake/enrolments", f"{output_dir}/dashboard")
+
+
 JOBS = {
     "descriptive-reports": descriptive_reports_job,
     "dashboard-data": dashboard_data_job,
@@ -251,7 +264,7 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlens.plans.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*JOBS, "score-current-students", "intake-load"]))
+    parser.add_argument("job", choices=sorted([*JOBS, "score-current-students", "intake-load", "intake-dashboard"]))
     parser.add_argument("--enrolments", help="enrolments Parquet path")
     parser.add_argument("--current-students", help="current_students Parquet path")
     parser.add_argument("--lines", help="enrolment_lines Parquet path (intake-load)")
@@ -261,9 +274,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "score-current-students":
         result = score_current_students_job(spark, args.enrolments, args.current_students, args.output)
     elif args.job == "intake-load":
-        from cohortlens.sources.intake import intake_load_job
-
         result = intake_load_job(spark, args.lines, args.output)
+    elif args.job == "intake-dashboard":
+        result = intake_dashboard_job(spark, args.lines, args.output)
     else:
         result = JOBS[args.job](spark, args.enrolments, args.output)
     result.show(truncate=False)
@@ -318,3 +331,10 @@ LATEST_DASHBOARD_INDEX_SQL = (
     "WITH enrolments AS (SELECT * FROM enrolments "
     "QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY submitted_at DESC) = 1)\n" + DASHBOARD_INDEX_SQL
 )
+
+INTAKE_DASHBOARD_INDEX_SQL = (
+    "WITH enrolments AS (SELECT * FROM ("
+    + ACCEPTED_ROWS_SQL
+    + ") QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY submitted_at DESC) = 1)\n"
+    + DASHBOARD_INDEX_SQL
+)

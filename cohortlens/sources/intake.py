@@ -279,3 +279,13 @@ SELECT file_name, count(*) AS data_lines,
        count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_rows
 FROM r GROUP BY file_name
 """
+
+ACCEPTED_ROWS_SQL = f"""{_SQL_DATA_LINES},
+r AS (
+  SELECT *, CASE WHEN len(fields) <> {FIELD_COUNT} THEN 'field_count'
+                 WHEN {_SQL_BAD} THEN 'bad_value' END AS reason
+  FROM d
+)
+SELECT {", ".join(f"{_sql_field(i, t)} AS {n}" for i, (n, t) in enumerate(ENROLMENT_COLUMNS))}
+FROM r WHERE reason IS NULL
+"""

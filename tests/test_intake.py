@@ -144,3 +144,12 @@ def test_intake_matches_reference_sql(spark, data_root, folder, build, sql):
     base = f"{data_root}/{folder}"
     got = build(spark.read.parquet(f"{base}/enrolment_lines.parquet")).toPandas()
     assert_frames_match(got, duckdb_over(base).sql(sql).df())
+
+
+def test_intake_dashboard_job_matches_reference_sql(spark, odd_dir, scratch):
+    from cohortlens.plans import jobs
+    from tests.helpers import assert_frames_match, duckdb_over
+
+    got = jobs.intake_dashboard_job(spark, f"{odd_dir}/enrolment_lines.parquet", scratch).toPandas()
+    assert_frames_match(got, duckdb_over(odd_dir).sql(jobs.INTAKE_DASHBOARD_INDEX_SQL).df())
+    assert spark.read.parquet(f"{scratch}/intake/quarantine").count() > 0

@@ -240,12 +240,12 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, doc_id: str
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    path = scratch_path(spark, "anchored-runs")
-    source.select("row", "text").mapInArrow(_runs(length), "row long, key long, content long, first int, last int, anchor int").write.parquet(path)
-    runs = spark.read.parquet(path)
-
+    # The anchoring pass runs twice: that is cheaper than storing a row for every anchor of the corpus.
+    runs = source.select("row", "text").mapInArrow(_runs(length), "row long, key long, content long, first int, last int, anchor int")
     keys = runs.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    repeated = runs.join(keys.select("key", (F.col("low") == F.col("high")).alias("equal")), "key")
+    path = scratch_path(spark, "repeated-anchors")
+    runs.join(keys.select("key", (F.col("low") == F.col("high")).alias("equal")), "key").write.parquet(path)
+    repeated = spark.read.parquet(path)
     whole = repeated.where("equal").select("row", "first", "last")
     edges = (
         repeated.where("not equal")
@@ -259,7 +259,8 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, doc_id: str
 
     crowded = edges.groupBy("key").count().where(F.col("count") > sorted_runs).select("key", F.lit(True).alias("crowded"))
     bytes_ = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
-    texts = edges.join(source.select("row", "text"), "row").select("row", "key", "first", "last", "anchor", bytes_.alias("bytes"))
+    # Reading doc_id too makes this the same exchange of the texts as the last join's, so Spark moves them once.
+    texts = edges.join(source, "row").select("doc_id", "row", "key", "first", "last", "anchor", bytes_.alias("bytes"))
     texts = texts.dropDuplicates(["row", "first"]).join(crowded, "key", "left")
     shards = edges.count() // sorted_runs + 1
     edge_windows = (

@@ -70,3 +70,32 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
 def span_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each span's bytes, independent of where the span lies."""
     return mixed((prefixes[ends] - prefixes[starts]) * powers(len(prefixes), _INVERSE)[starts])
+
+
+def _lower_letters() -> np.ndarray:
+    """Each code point's lower-case letter, or 0 where it is no letter."""
+    table = np.zeros(0x110000, np.uint32)
+    for point in range(0x110000):
+        if (char := chr(point)).isalpha():
+            lower = char.lower()
+            table[point] = ord(lower) if len(lower) == 1 else point
+    return table
+
+
+_letters: list[np.ndarray] = []
+
+
+def text_letters(column: pa.Array, read_as: dict[str, str] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The column's characters end to end as lower-case letters, 0 for others, and each row's start (plus the end).
+
+    ``read_as`` lists characters to take for a letter, such as digits that stand for one.
+    """
+    if not _letters:
+        _letters.append(_lower_letters())
+    data, bounds = text_bytes(column)
+    starts_char = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    letters = _letters[0][points]
+    for char, letter in (read_as or {}).items():
+        letters[points == ord(char)] = ord(letter)
+    return letters, starts_char[bounds]

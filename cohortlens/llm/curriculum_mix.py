@@ -87,6 +87,6 @@ def mix_sources(docs: DataFrame, *, weights: list[float], budget_percent: int =
     mixed = running.drop("s").join(targets, F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "source", "size", "source_size", "target",
         (passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - first))).cast("long").alias("taken"),
-        time_of_demand(F.when(F.col("target") > 0, F.least(F.lit(1.0), first / F.col("target"))).otherwise(1.0), ramp(0), ramp(1)).alias("position"),
+        (time_of_demand(F.when(F.col("target") > 0, F.least(F.lit(1.0), first / F.col("target"))).otherwise(1.0), ramp(0), ramp(1)) + F.lit(0.0)).alias("position"),
     )
     return mixed.orderBy("position", "doc_id")

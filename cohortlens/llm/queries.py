@@ -69,7 +69,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
     return found.select(
-        "doc_id",
+        "doc.doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(joined(F.filter("secrets", lambda x: x["kind"] != "entropy")), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),

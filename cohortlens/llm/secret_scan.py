@@ -58,14 +58,14 @@ def best_window_entropy(candidates: DataFrame, keys: list[str]) -> DataFrame:
     return windows.groupBy(*keys).agg(F.max("bits").alias("bits"))
 
 
-def find_secrets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` and ``secrets`` for every row: an array of (start, rank, kind, end), in order.
+def find_secrets(docs: DataFrame, *, text: str = "text") -> DataFrame:
+    """Every row of ``docs`` as ``doc``, and its ``secrets``: an array of (start, rank, kind, end), in order.
 
     Offsets count code points, ends are exclusive.  Kinds are ``assign``,
     ``access``, ``hex`` and, for candidates that no known form touches,
     ``entropy``.  Null and empty texts have no secrets.  Equal rows get equal spans.
     """
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    source = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
     any_form = "|".join(f"(?:{p})" for p in [CANDIDATE, *(p for _, p, _, _ in KNOWN_FORMS)])
     matched = source.where(F.col("text").rlike(any_form)).select(F.xxhash64("text").alias("row"), "text").dropDuplicates(["row"]).checkpoint()
     known = None
@@ -85,9 +85,9 @@ def find_secrets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
     none = F.array().cast("array<struct<start: bigint, rank: int, kind: string, end: bigint>>")
     # Texts without a match don't take part in the join.
     clean = source.where(~F.coalesce(F.col("text").rlike(any_form), F.lit(False))).withColumn("secrets", none)
-    return clean.unionByName(
+    return clean.select("doc", "secrets").unionByName(
         source.where(F.col("text").rlike(any_form)).withColumn("row", F.xxhash64("text"))
-        .join(spans, "row", "left").select("doc_id", "text", F.coalesce("secrets", none).alias("secrets"))
+        .join(spans, "row", "left").select("doc", F.coalesce("secrets", none).alias("secrets"))
     )
 
 

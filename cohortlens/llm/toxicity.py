@@ -217,6 +217,16 @@ def fit_toxicity(labelled: DataFrame, *, most_texts: int = 10_000, most_terms: i
     return ToxicityModel(automaton, weights, float(np.log((n_toxic + 1) / (n_toxic + n_other + 20)) - 1.5))
 
 
+def _scores(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[int]]:
+    """Each text's score and number of different terms."""
+    best: list[dict[int, float]] = [{} for _ in range(len(column))]
+    for row, term, edits, quoted in matches(column, model.automaton):
+        weight = model.weights[term, edits] * (QUOTED_WEIGHT if quoted else 1)
+        best[row][term] = max(best[row].get(term, 0), weight)
+    total = np.array([model.bias + sum(x.values()) for x in best])
+    return 1 / (1 + np.exp(-np.clip(total, -30, 30))), list(map(len, best))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``n_terms`` (different terms matched) of every whole text.
 
@@ -225,12 +235,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, doc_id: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            best: list[dict[int, float]] = [{} for _ in range(batch.num_rows)]
-            for row, term, edits, quoted in matches(batch["text"], model.automaton):
-                weight = model.weights[term, edits] * (QUOTED_WEIGHT if quoted else 1)
-                best[row][term] = max(best[row].get(term, 0), weight)
-            total = np.array([model.bias + sum(x.values()) for x in best])
-            yield pa.record_batch([batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30)))), pa.array([len(x) for x in best], pa.int32())], ["doc_id", "score", "n_terms"])
+            score, terms = _scores(batch["text"], model)
+            yield pa.record_batch([batch["doc_id"], pa.array(score), pa.array(terms, pa.int32())], ["doc_id", "score", "n_terms"])
 
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return source.mapInArrow(run, "doc_id long, score double, n_terms int")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, whole and unchanged, whose text scores below ``threshold``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            yield batch.filter(pa.array(_scores(batch[text], model)[0] < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -259,7 +259,7 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, doc_id: str
 
     crowded = edges.groupBy("key").count().where(F.col("count") > sorted_runs).select("key", F.lit(True).alias("crowded"))
     bytes_ = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
-    # Reading doc_id too makes this the same exchange of the texts as the last join's, so Spark moves them once.
+    # Keeping doc_id makes all joins with the texts read one exchange, so Spark moves the texts once.
     texts = edges.join(source, "row").select("doc_id", "row", "key", "first", "last", "anchor", bytes_.alias("bytes"))
     texts = texts.dropDuplicates(["row", "first"]).join(crowded, "key", "left")
     shards = edges.count() // sorted_runs + 1
@@ -269,7 +269,7 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, doc_id: str
         .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
         .applyInArrow(_sorted_edges(length), "row long, first int, last int")
     )
-    prints = texts.where("crowded").select("row", "first", "last", "bytes").mapInArrow(_window_prints(length), "row long, first int, print long")
+    prints = texts.where("crowded").select("doc_id", "row", "first", "last", "bytes").mapInArrow(_window_prints(length), "row long, first int, print long")
     counted = prints.join(prints.groupBy("print").count().where("count > 1"), "print").select("row", "first", F.col("first").alias("last"))
 
     windows = (

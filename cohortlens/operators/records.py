@@ -55,16 +55,20 @@ def outcome_slice(df: DataFrame, outcome: str, value: str) -> DataFrame:
     return df.where(F.col(outcome) == F.lit(value))
 
 
-def latest_records(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order_col``.
-
-    Implemented as a grouped ``max_by`` over the whole row, so each map task
-    first reduces its own rows per key.  A key that holds a large share of the
-    input therefore reaches the shuffle as one row per partition; there is no
-    window that would sort all of a hot key's rows in one task.  Rows that
-    tie on ``(key, order_col)`` must be identical, which makes the choice
-    among them irrelevant and the operator idempotent.
+def latest_records(df: DataFrame, key: str, order_col: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order_col``, with all columns or only ``columns``.
+
+    Implemented as a grouped ``max_by``, so each map task first reduces its own
+    rows per key.  A key that holds a large share of the input therefore
+    reaches the shuffle as one row per partition; there is no window that would
+    sort all of a hot key's rows in one task.  Rows that tie on ``(key,
+    order_col)`` must be identical, which makes the choice among them
+    irrelevant and the operator idempotent.
+
+    A null ``order_col`` counts as earliest.  A row without a key matches no
+    other and is kept as it is.
     """
-    cols = df.columns
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col))
-    return df.groupBy(key).agg(best.alias("_latest")).select(*[F.col(f"_latest.{c}").alias(c) for c in cols])
+    cols = list(columns) if columns is not None else df.columns
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(order_col))
+    merged = df.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_latest")).select(*[F.col(f"_latest.{c}").alias(c) for c in cols])
+    return merged.unionByName(df.where(F.col(key).isNull()).select(*cols))

@@ -175,8 +175,8 @@ def scan_intake_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantined_intake_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Intake data lines that fail validation, with the reason."""
-    return intake.quarantined_lines(_lines(spark, base_dir))
+    """Part the intake lines into a typed and a quarantine table; the latter, with reasons."""
+    return intake.validate_intake(_lines(spark, base_dir), scratch_path(spark, "intake_validation"))
 
 
 def infer_intake_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,3 +209,9 @@ def dropout_by_age_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def student_record_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed student table after merging the enrolment stream, latest record per student."""
     return upsert.student_record_upsert(spark, _enrolments_path(base_dir), scratch_path(spark, "student_upsert"))
+
+
+def intake_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current student table from the enrolment stream and both tables of intake lines."""
+    lines = [table_path(base_dir, name) for name in ("enrolment_lines", "correction_lines")]
+    return upsert.intake_upsert_job(spark, _enrolments_path(base_dir), lines, scratch_path(spark, "intake_upsert"))

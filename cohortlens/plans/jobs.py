@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
-from cohortlens.operators.records import complete_condition
+from cohortlens.operators.records import complete_condition, latest_records
 from cohortlens.plans import modeling, reports
 from cohortlens.plans.concurrency import run_concurrently
+from cohortlens.schema import ENROLMENTS_SCHEMA
+from cohortlens.sources.delimited import read_delimited
 from cohortlens.sources.intake import ACCEPTED_ROWS_SQL, intake_load_job
 from cohortlens.sources.reports_io import count_written, read_report, write_report
 from cohortlens.sources.tables import read_current_students, read_enrolments
@@ -59,8 +61,6 @@ DESCRIPTIVE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "grade_pairs": reports.grade_pairs,
 }
 
-ROW_LEVEL_REPORTS = {"grade_pairs"}
-
 DASHBOARD_FEEDS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "outcome_share": reports.outcome_share,
     "dropout_by_admission_grade": reports.dropout_by_admission_grade,
@@ -78,25 +78,27 @@ DASHBOARD_FEEDS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+#: The columns that the dashboard feeds read.
+FEED_COLUMNS = [
+    "target", "admission_grade", "sem1_grade", "sem2_grade", "scholarship", "age", "mother_qualification", "father_qualification",
+    "mother_occupation", "father_occupation", "sem1_enrolled", "unemployment_rate", "inflation_rate", "gdp",
+]
+
+
 def _write_reports(
-    spark: SparkSession, enrolments_path: str, output_dir: str, catalog, latest_only: bool = False
+    spark: SparkSession, enrolments: DataFrame, output_dir: str, catalog, latest_only: bool = False
 ) -> DataFrame:
-    enrolments = read_enrolments(spark, enrolments_path)
     if latest_only:
         # Each report re-reads its own columns; the latest records are
         # written once so the reports share one deduplication.
         latest_path = f"{output_dir}/_latest_records"
-        reports.latest_student_records(enrolments).write.mode("overwrite").parquet(latest_path)
+        latest_records(enrolments, "student_id", "submitted_at", columns=FEED_COLUMNS).write.mode("overwrite").parquet(latest_path)
         enrolments = read_enrolments(spark, latest_path)
     def write_one(name: str, build: Callable[[DataFrame], DataFrame]) -> tuple[str, int]:
         path = f"{output_dir}/{name}"
         report = build(enrolments)
         write_report(report, path)
-        # A row-level report has as many objects as its input has rows, which
-        # Parquet answers from file footers; a grouped report is small, so its
-        # written lines are counted directly.
-        n = report.count() if name in ROW_LEVEL_REPORTS else count_written(spark, path)
-        return name, n
+        return name, count_written(spark, path)
 
     index = run_concurrently([lambda n=n, b=b: write_one(n, b) for n, b in catalog.items()])
     return spark.createDataFrame(index, INDEX_SCHEMA)
@@ -104,12 +106,27 @@ def _write_reports(
 
 def descriptive_reports_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
     """Write the six descriptive reports as JSON folders; one index row per report."""
-    return _write_reports(spark, enrolments_path, output_dir, DESCRIPTIVE_REPORTS)
+    return _write_reports(spark, read_enrolments(spark, enrolments_path), output_dir, DESCRIPTIVE_REPORTS)
+
+
+def delimited_reports_job(spark: SparkSession, files_path: str, output_dir: str, **options: str | bool) -> DataFrame:
+    """Write the six descriptive reports from ``;``-delimited files with a header.
+
+    Returns the four reports that count groups, in one table: ``report``,
+    ``value`` (the grade or code), ``target`` and ``count``.  ``options`` go to the file reader.
+    """
+    _write_reports(spark, read_delimited(spark, files_path, ENROLMENTS_SCHEMA, **options), output_dir, DESCRIPTIVE_REPORTS)
+    parts = None
+    for name, column in (("previous_grade_counts", "previous_grade"), ("gender_outcome_counts", "gender"), ("sem1_grade_counts", "sem1_grade"), ("marital_outcome_counts", "marital_status")):
+        stored = read_report(spark, f"{output_dir}/{name}", f"{column} double, target string, count bigint")
+        part = stored.select(F.lit(name).alias("report"), F.col(column).alias("value"), "target", "count")
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
 
 
 def dashboard_data_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
     """Write the thirteen dashboard chart feeds as JSON folders; one index row per feed."""
-    return _write_reports(spark, enrolments_path, output_dir, DASHBOARD_FEEDS)
+    return _write_reports(spark, read_enrolments(spark, enrolments_path), output_dir, DASHBOARD_FEEDS)
 
 
 def latest_dashboard_data_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
@@ -118,7 +135,7 @@ def latest_dashboard_data_job(spark: SparkSession, enrolments_path: str, output_
     Corrections and resubmissions are collapsed first (latest ``submitted_at``
     per student), so every student counts once in every chart.
     """
-    return _write_reports(spark, enrolments_path, output_dir, DASHBOARD_FEEDS, latest_only=True)
+    return _write_reports(spark, read_enrolments(spark, enrolments_path), output_dir, DASHBOARD_FEEDS, latest_only=True)
 
 
 def _train_save_evaluate(spark: SparkSession, enrolments_path: str, output_dir: str, name: str) -> DataFrame:
@@ -211,12 +228,7 @@ def model_save_load_check(spark: SparkSession, enrolments_path: str, output_dir:
         path = f"{output_dir}/model"
         clf.save_model(fitted, path)
         clf.save_model(fitted, path)
-        reloaded = True
-        try:
-            loaded = clf.load_model(path)
-        except Exception:
-            reloaded = False
-            loaded = fitted
+        loaded = clf.load_model(path)
         first = fitted.transform(feat.test_part(frame)).select(
             *modeling.FEATURES,
             F.col("prediction").alias("p1"),
@@ -231,7 +243,7 @@ def model_save_load_check(spark: SparkSession, enrolments_path: str, output_dir:
         result = both.agg(
             F.count(F.lit(1)).alias("test_rows"),
             F.count_if(differs).alias("differing_rows"),
-        ).select("test_rows", "differing_rows", F.lit(reloaded).alias("reloaded"))
+        ).select("test_rows", "differing_rows", F.lit(True).alias("reloaded"))
         write_report(result, f"{output_dir}/check")
     return read_report(spark, f"{output_dir}/check", "test_rows bigint, differing_rows bigint, reloaded boolean")
 
@@ -264,10 +276,11 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlens.plans.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*JOBS, "score-current-students", "intake-load", "intake-dashboard"]))
+    parser.add_argument("job", choices=sorted([*JOBS, "score-current-students", "intake-load", "intake-dashboard", "delimited-reports"]))
     parser.add_argument("--enrolments", help="enrolments Parquet path")
     parser.add_argument("--current-students", help="current_students Parquet path")
     parser.add_argument("--lines", help="enrolment_lines Parquet path (intake-load)")
+    parser.add_argument("--files", help="folder of ;-delimited files with a header (delimited-reports)")
     parser.add_argument("--output", required=True, help="output folder; earlier output is replaced")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cohortlens {args.job}").getOrCreate()
@@ -275,6 +288,8 @@ def main(argv: list[str] | None = None) -> int:
         result = score_current_students_job(spark, args.enrolments, args.current_students, args.output)
     elif args.job == "intake-load":
         result = intake_load_job(spark, args.lines, args.output)
+    elif args.job == "delimited-reports":
+        result = delimited_reports_job(spark, args.files, args.output)
     elif args.job == "intake-dashboard":
         result = intake_dashboard_job(spark, args.lines, args.output)
     else:

@@ -18,7 +18,6 @@ from cohortlens.functions.columns import keyed_split_part
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
-from cohortlens.operators.parallelism import spread
 from cohortlens.operators.records import complete_condition, latest_records
 from cohortlens.plans.concurrency import run_concurrently
 from cohortlens.plans.reports import MODEL_FEATURES, OUTCOME
@@ -70,7 +69,7 @@ def logistic_binary_coefficients(enrolments: DataFrame) -> DataFrame:
 
 def multiclass_frame(enrolments: DataFrame) -> DataFrame:
     """Rows with age, admission grade and outcome present, with the keyed part."""
-    kept = spread(enrolments.where(complete_condition(enrolments, MULTICLASS_FEATURES + [OUTCOME])))
+    kept = enrolments.where(complete_condition(enrolments, MULTICLASS_FEATURES + [OUTCOME]))
     return kept.select(
         *KEEP,
         *[F.col(c).cast(T.DoubleType()).alias(c) for c in MULTICLASS_FEATURES],
@@ -150,7 +149,7 @@ def compare_models_on_latest_records(enrolments: DataFrame) -> DataFrame:
     With one record per student, an earlier record cannot train a model that
     is then tested on its correction.
     """
-    return compare_models(latest_records(enrolments, "student_id", "submitted_at"))
+    return compare_models(latest_records(enrolments, "student_id", "submitted_at", columns=[*KEEP, *FEATURES, OUTCOME]))
 
 
 def compare_models(enrolments: DataFrame) -> DataFrame:

@@ -640,7 +640,7 @@ def latest_outcome_share(enrolments: DataFrame) -> DataFrame:
 
     Corrections and resubmissions are collapsed first, so a student counts once.
     """
-    return counts.share(records.latest_records(enrolments, "student_id", "submitted_at"), OUTCOME)
+    return counts.share(records.latest_records(enrolments, "student_id", "submitted_at", columns=[OUTCOME]), OUTCOME)
 
 
 LATEST_OUTCOME_SHARE_SQL = """

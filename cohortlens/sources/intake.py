@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.operators.parallelism import spread
 from cohortlens.schema import ENROLMENT_COLUMNS, INTAKE_HEADER
 from cohortlens.sources.tables import read_enrolment_lines
 
@@ -35,6 +34,11 @@ FIELD_COUNT = len(ENROLMENT_COLUMNS)
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 
 
+def _whole(pattern: str) -> str:
+    """The pattern with its end at the very end of the text; ``$`` would also match before a last line break."""
+    return pattern.removesuffix("$") + r"\z"
+
+
 def cleaned_text(line: str | Column = "line") -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
@@ -66,16 +70,16 @@ def _parse_timestamp_utc(field: Column) -> Column:
 def parse_field(field: Column, dtype: T.DataType) -> Column:
     """The field in ``dtype``; null when empty or when it does not parse."""
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return F.when(F.regexp_like(field, F.lit(INT_PATTERN)), field.try_cast(dtype))
+        return F.when(F.regexp_like(field, F.lit(_whole(INT_PATTERN))), field.try_cast(dtype))
     if isinstance(dtype, T.DoubleType):
-        return F.when(F.regexp_like(field, F.lit(DOUBLE_PATTERN)), field.try_cast(dtype))
+        return F.when(F.regexp_like(field, F.lit(_whole(DOUBLE_PATTERN))), field.try_cast(dtype))
     if isinstance(dtype, T.TimestampType):
-        return F.when(F.regexp_like(field, F.lit(TIMESTAMP_PATTERN)), _parse_timestamp_utc(field))
+        return F.when(F.regexp_like(field, F.lit(_whole(TIMESTAMP_PATTERN))), _parse_timestamp_utc(field))
     return F.when(field != F.lit(""), field)
 
 
 def _fields_frame(lines: DataFrame, header: str) -> DataFrame:
-    return data_lines(spread(lines), header).select("file_name", "line_no", "line", split_fields("text").alias("fields"))
+    return data_lines(lines, header).select("file_name", "line_no", "line", split_fields("text").alias("fields"))
 
 
 def typed_columns(fields: str = "fields") -> list[Column]:
@@ -134,12 +138,12 @@ def infer_schema(lines: DataFrame, header: str = INTAKE_HEADER) -> DataFrame:
     rows = _fields_frame(lines, header).where(F.size("fields") == F.lit(len(names)))
     values = rows.select(F.posexplode("fields").alias("pos", "v")).where(F.col("v") != F.lit(""))
     v = F.col("v")
-    integer = F.regexp_like(v, F.lit(INT_PATTERN))
+    integer = F.regexp_like(v, F.lit(_whole(INT_PATTERN)))
     flags = values.groupBy("pos").agg(
         F.bool_and(integer & v.try_cast(T.IntegerType()).isNotNull()).alias("is_int"),
         F.bool_and(integer & v.try_cast(T.LongType()).isNotNull()).alias("is_long"),
-        F.bool_and(F.regexp_like(v, F.lit(DOUBLE_PATTERN))).alias("is_double"),
-        F.bool_and(F.regexp_like(v, F.lit(TIMESTAMP_PATTERN)) & _parse_timestamp_utc(v).isNotNull()).alias("is_ts"),
+        F.bool_and(F.regexp_like(v, F.lit(_whole(DOUBLE_PATTERN)))).alias("is_double"),
+        F.bool_and(F.regexp_like(v, F.lit(_whole(TIMESTAMP_PATTERN))) & _parse_timestamp_utc(v).isNotNull()).alias("is_ts"),
     )
     inferred = (
         F.when(F.col("is_int").isNull(), F.lit("string"))
@@ -158,31 +162,49 @@ def infer_schema(lines: DataFrame, header: str = INTAKE_HEADER) -> DataFrame:
     )
 
 
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The typed rows of the lines that pass validation."""
+    return classified.where(F.col("reason").isNull()).select(*[n for n, _ in ENROLMENT_COLUMNS])
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The lines that fail validation, as stored, with the reason."""
+    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def validate_intake(lines: DataFrame, output_dir: str, header: str = INTAKE_HEADER) -> DataFrame:
+    """Part the data lines into a typed table and a quarantine table, and return the latter read back.
+
+    Writes ``<output>/classified`` (every data line with its typed columns and
+    reason), from which ``<output>/enrolments`` and ``<output>/quarantine`` are
+    derived, so the text is parsed once.  A rerun replaces all three.
+    """
+    spark = lines.sparkSession
+    classified = classify_lines(lines, header)
+    classified.write.mode("overwrite").parquet(f"{output_dir}/classified")
+    stored = spark.read.schema(classified.schema).parquet(f"{output_dir}/classified")
+    accepted_rows(stored).write.mode("overwrite").parquet(f"{output_dir}/enrolments")
+    rejected_lines(stored).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{output_dir}/quarantine")
+
+
 def intake_load_job(spark: SparkSession, lines_path: str, output_dir: str, header: str = INTAKE_HEADER) -> DataFrame:
     """Load delivered intake lines into a typed enrolment table and a quarantine table.
 
-    Writes ``<output>/enrolments`` (the 40 enrolment columns, Parquet) and
-    ``<output>/quarantine`` (``file_name, line_no, line, reason``), both
-    replaced on a rerun, and returns per file ``data_lines, loaded_rows,
-    quarantined_rows``.  The classified lines are persisted so the raw text is
-    parsed once for both writes and the counts.
+    Writes the tables of :func:`validate_intake` and returns ``data_lines,
+    loaded_rows, quarantined_rows`` per delivered file.  A file with only a
+    header or blank lines has a row of zeros.
     """
-    classified = classify_lines(read_enrolment_lines(spark, lines_path), header).persist()
-    try:
-        classified.where(F.col("reason").isNull()).select(*[n for n, _ in ENROLMENT_COLUMNS]).write.mode(
-            "overwrite"
-        ).parquet(f"{output_dir}/enrolments")
-        classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{output_dir}/quarantine")
-        counts = classified.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
-            F.count_if(F.col("reason").isNotNull()).alias("quarantined_rows"),
-        )
-        counts.write.mode("overwrite").parquet(f"{output_dir}/file_counts")
-    finally:
-        classified.unpersist()
+    lines = read_enrolment_lines(spark, lines_path)
+    validate_intake(lines, output_dir, header)
+    judged = spark.read.parquet(f"{output_dir}/classified").select("file_name", F.lit(1).alias("data"), F.col("reason").isNotNull().cast("int").alias("bad"))
+    delivered = lines.select("file_name", F.lit(0).alias("data"), F.lit(0).alias("bad"))
+    counts = judged.unionByName(delivered).groupBy("file_name").agg(
+        F.sum("data").alias("data_lines"),
+        F.sum(F.col("data") - F.col("bad")).alias("loaded_rows"),
+        F.sum("bad").alias("quarantined_rows"),
+    )
+    counts.write.mode("overwrite").parquet(f"{output_dir}/file_counts")
     return spark.read.schema(
         "file_name string, data_lines bigint, loaded_rows bigint, quarantined_rows bigint"
     ).parquet(f"{output_dir}/file_counts")
@@ -274,10 +296,10 @@ r AS (
               WHEN {_SQL_BAD} THEN 'bad_value' END AS reason
   FROM d
 )
-SELECT file_name, count(*) AS data_lines,
-       count(*) FILTER (WHERE reason IS NULL) AS loaded_rows,
-       count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_rows
-FROM r GROUP BY file_name
+SELECT f.file_name, count(r.file_name) AS data_lines,
+       count(r.file_name) FILTER (WHERE reason IS NULL) AS loaded_rows,
+       count(r.file_name) FILTER (WHERE reason IS NOT NULL) AS quarantined_rows
+FROM (SELECT DISTINCT file_name FROM enrolment_lines) f LEFT JOIN r ON r.file_name = f.file_name GROUP BY f.file_name
 """
 
 ACCEPTED_ROWS_SQL = f"""{_SQL_DATA_LINES},

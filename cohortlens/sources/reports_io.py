@@ -5,15 +5,14 @@ parallel; a rerun replaces the folder.  Null fields are omitted and doubles
 are written in their shortest round-trip form, so reading back with the
 report's schema returns the same rows.
 
-Small reports can also be stored as one JSON array in a single file, the
-form a dashboard fetches.  That file is produced by one task, so the writer
-checks the report's size first and refuses anything larger than
-``max_rows``.
+A report can also be stored as one JSON array in a single file, the form a
+dashboard fetches.  One task writes that file, from a sort that spills to disk,
+so it never holds the report in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,17 +27,21 @@ def count_written(spark: SparkSession, path: str) -> int:
     return spark.read.text(path).count()
 
 
-def write_report_array(df: DataFrame, path: str, max_rows: int = 100_000) -> int:
-    """Write a small report as a single JSON array file, replacing earlier output.
+def write_report_array(df: DataFrame, path: str) -> int:
+    """Write a report as one file that holds a JSON array, replacing earlier output.
 
-    Returns the number of elements written.
+    Each line holds one object, in the order of the objects' text.  Returns the
+    number of elements written.
     """
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"report has {n} rows; a single JSON array is limited to {max_rows}")
-    objects = F.sort_array(F.collect_list(F.to_json(F.struct(*[F.col(c) for c in df.columns]))))
-    text = df.agg(F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]")).alias("value"))
-    text.coalesce(1).write.mode("overwrite").text(path)
+    objects = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("json"))
+    order = Window.orderBy("json")
+    opening = F.when(F.row_number().over(order) == 1, F.lit("[")).otherwise(F.lit(""))
+    closing = F.when(F.lead("json").over(order).isNull(), F.lit("]")).otherwise(F.lit(","))
+    lines = objects.select(F.concat(opening, "json", closing).alias("value"))
+    lines.coalesce(1).write.mode("overwrite").text(path)
+    n = df.sparkSession.read.text(path).count()
+    if not n:
+        df.sparkSession.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("overwrite").text(path)
     return n
 
 

@@ -17,26 +17,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below ``path`` (empty when it does not exist)."""
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
-
-
-def delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote itself earlier in the same run."""
-    p, fs = _hadoop_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def parquet_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -1,147 +1,79 @@
 """Merge a stream of enrolment records into a table keyed by student.
 
-The keyed table is kept merge-on-read, like a log-structured store:
-
-* ``base/v=<batch id>`` holds one row per student, folded up to that batch;
-* ``delta/batch=<batch id>`` holds one micro-batch reduced to the latest
-  record per student.
-
-Each micro-batch writes only its own delta, so its cost follows the batch,
-not the table.  Every ``compact_every`` batches (and when a run ends) the
-deltas are folded into a new base.  Reading the table folds the latest base
-with the deltas written after it.  "Keep the record with the later
-``submitted_at``" is idempotent and order-free, so a batch replayed after a
-failure rewrites the same delta and cannot change the result; a stored row
-is replaced only by a strictly later record, and rows that tie on
-``(student_id, submitted_at)`` are identical.
-
-A folder counts once Spark's commit has written its ``_SUCCESS`` marker.
-The stream's checkpoint records which input files were consumed, so a
-restart neither loses nor re-reads a record.  Folders superseded by a
-compaction are removed when this run wrote them.
+The table is the stream's own keyed state: a grouped ``max_by`` keeps each
+student's latest record, Spark saves the state with every micro-batch, and the
+state store reads it back as a table.  Keeping the later record is idempotent
+and independent of order, and the checkpoint records which files were read, so
+a restart neither loses nor repeats a record.
+
+A large table needs a state store that spills to disk: set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.  The
+number of state partitions is ``spark.sql.shuffle.partitions`` of the first run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.operators.records import latest_records
-from cohortlens.schema import ENROLMENTS_SCHEMA
-from cohortlens.streaming.common import delete_own_folder, exists, list_children, parquet_stream
+from cohortlens.schema import ENROLMENT_NAMES, ENROLMENTS_SCHEMA
+from cohortlens.sources.intake import accepted_rows, classify_lines, rejected_lines
+from cohortlens.sources.tables import read_enrolment_lines
+from cohortlens.streaming.common import parquet_stream
 
 KEY, ORDER = "student_id", "submitted_at"
-TABLE, CHECKPOINT = "table", "checkpoint"
-BASE, DELTA = "base", "delta"
-
-
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    found = []
-    for name in list_children(spark, folder):
-        if name.startswith(prefix) and exists(spark, f"{folder}/{name}/_SUCCESS"):
-            found.append(int(name[len(prefix):]))
-    return sorted(found)
-
-
-def _path(folder: str, prefix: str, n: int) -> str:
-    return f"{folder}/{prefix}{n:012d}"
-
-
-class KeyedTable:
-    """The merge-on-read keyed table below ``<output>/table``."""
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.spark = spark
-        self.base_dir = f"{output_dir}/{TABLE}/{BASE}"
-        self.delta_dir = f"{output_dir}/{TABLE}/{DELTA}"
-        self.written: set[str] = set()
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ENROLMENTS_SCHEMA).parquet(path)
-
-    def _parts(self) -> tuple[int | None, list[int]]:
-        bases = _committed(self.spark, self.base_dir, "v=")
-        base = bases[-1] if bases else None
-        deltas = [d for d in _committed(self.spark, self.delta_dir, "batch=") if base is None or d > base]
-        return base, deltas
-
-    def current(self) -> DataFrame:
-        """One row per student: the latest base folded with the later deltas."""
-        base, deltas = self._parts()
-        pieces = ([self._read(_path(self.base_dir, "v=", base))] if base is not None else []) + [
-            self._read(_path(self.delta_dir, "batch=", d)) for d in deltas
-        ]
-        if not pieces:
-            return self.spark.createDataFrame([], ENROLMENTS_SCHEMA)
-        if not deltas:
-            return pieces[0]
-        union = pieces[0]
-        for p in pieces[1:]:
-            union = union.unionByName(p)
-        return latest_records(union, KEY, ORDER)
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's latest record per student; rerunning a batch overwrites it."""
-        path = _path(self.delta_dir, "batch=", batch_id)
-        latest_records(batch, KEY, ORDER).write.mode("overwrite").parquet(path)
-        self.written.add(path)
-
-    def compact(self) -> None:
-        """Fold the deltas written after the latest base into a new base."""
-        base, deltas = self._parts()
-        if not deltas:
-            return
-        target = _path(self.base_dir, "v=", deltas[-1])
-        self.current().write.mode("overwrite").parquet(target)
-        self.written.add(target)
-        superseded = [_path(self.delta_dir, "batch=", d) for d in deltas]
-        if base is not None:
-            superseded.append(_path(self.base_dir, "v=", base))
-        for path in superseded:
-            if path in self.written:
-                delete_own_folder(self.spark, path)
-                self.written.discard(path)
+CHECKPOINT = "checkpoint"
+
+
+def start_student_record_upsert(spark: SparkSession, source: str, output_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the latest record per student below ``<output>/checkpoint``.
+
+    A null ``submitted_at`` counts as earliest.  Records without a student number can't be keyed and are left out.
+    """
+    stream = parquet_stream(spark, source, ENROLMENTS_SCHEMA, max_files_per_trigger).where(F.col(KEY).isNotNull())
+    latest = stream.groupBy(KEY).agg(F.max_by(F.struct(*ENROLMENT_NAMES), F.struct(ORDER)).alias("record"))
+    writer = latest.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{output_dir}/{CHECKPOINT}")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_keyed_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The keyed table as of the last committed micro-batch."""
-    return KeyedTable(spark, output_dir).current()
-
-
-def start_student_record_upsert(
-    spark: SparkSession,
-    source: str,
-    output_dir: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    compact_every: int = 10,
-):
-    """Start the upsert stream; returns ``(StreamingQuery, KeyedTable)``."""
-    table = KeyedTable(spark, output_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            table.compact()
-
-    stream = parquet_stream(spark, source, ENROLMENTS_SCHEMA, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output_dir}/{CHECKPOINT}")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(), table
-
-
-def run_student_record_upsert(
-    spark: SparkSession, source: str, output_dir: str, max_files_per_trigger: int | None = None, compact_every: int = 10
-) -> DataFrame:
-    """Merge everything available into the keyed table, compact it and return it."""
-    query, table = start_student_record_upsert(
-        spark, source, output_dir, max_files_per_trigger, available_now=True, compact_every=compact_every
-    )
-    query.awaitTermination()
-    table.compact()
+    """The keyed table as of the last finished micro-batch, one row per student."""
+    state = spark.read.format("statestore").load(f"{output_dir}/{CHECKPOINT}")
+    # The state's first field is the record that max_by keeps; its name is Spark's own.
+    return state.select("value.*").toDF("record", *state.schema["value"].dataType.names[1:]).select("record.*").toDF(*ENROLMENT_NAMES)
+
+
+def student_record_upsert(spark: SparkSession, source: str, output_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge everything available and return the keyed table."""
+    start_student_record_upsert(spark, source, output_dir, max_files_per_trigger).awaitTermination()
     return read_keyed_table(spark, output_dir)
 
 
-def student_record_upsert(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
-    """Run the upsert stream over everything available and return the keyed table."""
-    return run_student_record_upsert(spark, source, output_dir)
+def intake_upsert_job(spark: SparkSession, enrolments_path: str, lines_paths: list[str], output_dir: str) -> DataFrame:
+    """One current student table from the record stream and delivered intake lines.
+
+    Writes ``<output>/quarantine`` (rejected lines with their reason) and
+    ``<output>/current``, and returns the latter.  A student's record with the
+    latest ``submitted_at`` wins, a null time being earliest.  On equal times the
+    stream's record wins, then the source listed first, the first file name and
+    the first line.  Intake rows without a student number stay as they are.
+    """
+    streamed = student_record_upsert(spark, enrolments_path, output_dir)
+    judged = None
+    for i, path in enumerate(lines_paths):
+        part = classify_lines(read_enrolment_lines(spark, path)).withColumn("source", F.lit(i + 1))
+        judged = part if judged is None else judged.unionByName(part)
+    judged.write.mode("overwrite").parquet(f"{output_dir}/classified")
+    stored = spark.read.parquet(f"{output_dir}/classified")
+    rejected_lines(stored).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+
+    place = ["source", "file_name", "line_no"]
+    accepted = stored.where("reason is null").select(*ENROLMENT_NAMES, *place)
+    records = accepted.unionByName(streamed.withColumns({"source": F.lit(0), "file_name": F.lit(""), "line_no": F.lit(0).cast("long")}))
+    age = F.coalesce(-F.unix_micros(ORDER), F.lit(2**63 - 1))
+    first = F.min_by(F.struct(*ENROLMENT_NAMES), F.struct(age.alias("age"), *place))
+    keyed = records.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(first.alias("record")).select("record.*")
+    keyed.unionByName(accepted_rows(stored).where(F.col(KEY).isNull())).write.mode("overwrite").parquet(f"{output_dir}/current")
+    return spark.read.schema(ENROLMENTS_SCHEMA).parquet(f"{output_dir}/current")
+

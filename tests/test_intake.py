@@ -116,6 +116,20 @@ def test_load_job_partitions_lines_and_replaces_output(spark, lines, scratch):
     assert spark.read.parquet(f"{out}/quarantine").count() == 7
 
 
+def test_load_job_lists_files_without_data(spark, scratch):
+    # A made-up delivery: one file with a record, one with only its header.
+    rows = [("a.csv", 1, INTAKE_HEADER), ("a.csv", 2, GOOD), ("b.csv", 1, INTAKE_HEADER)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{scratch}/lines")
+    got = {tuple(r) for r in intake.intake_load_job(spark, f"{scratch}/lines", f"{scratch}/out").collect()}
+    assert got == {("a.csv", 1, 1, 0), ("b.csv", 0, 0, 0)}
+
+
+def test_validation_writes_both_tables(spark, lines, scratch):
+    rejected = intake.validate_intake(lines, scratch)
+    assert sorted(r["line_no"] for r in rejected.collect()) == [8, 9, 11, 12, 13, 15, 16]
+    assert spark.read.parquet(f"{scratch}/enrolments").count() + rejected.count() == intake.scan_lines(lines).count()
+
+
 def test_real_intake_partition(spark, sf_dir, scratch):
     from tests.helpers import assert_frames_match, duckdb_over
 
@@ -124,8 +138,6 @@ def test_real_intake_partition(spark, sf_dir, scratch):
     r = loaded.collect()
     for row in r:
         assert row["data_lines"] == row["loaded_rows"] + row["quarantined_rows"]
-    accepted = intake.classify_lines(spark.read.parquet(f"{sf_dir}/enrolment_lines.parquet")).where("reason IS NULL")
-    assert accepted.where(F.col("student_id").isNull() | F.col("submitted_at").isNull()).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

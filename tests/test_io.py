@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from cohortlens.plans import catalog, reports
 from cohortlens.sources.reports_io import count_written, read_report, write_report, write_report_array
 from tests.helpers import assert_frames_match
@@ -27,15 +29,31 @@ def test_json_array_round_trip(spark, odd_dir, scratch):
     back = read_report(spark, scratch, schema, array=True)
     assert back.count() == n == report.count()
     assert_frames_match(back.toPandas(), report.toPandas(), rel=0.0)
-    (line,) = [r["value"] for r in spark.read.text(scratch).collect()]
-    assert line.startswith("[") and line.endswith("]")
+    assert len(json.loads("".join(r["value"] for r in spark.read.text(scratch).collect()))) == n
+
 
+def test_array_writer_takes_row_level_and_empty_reports(spark, small_dir, scratch):
+    pairs = catalog.grade_pairs(spark, small_dir)
+    assert write_report_array(pairs, scratch) == pairs.count()
+    assert read_report(spark, scratch, pairs.schema, array=True).exceptAll(pairs).isEmpty()
+    assert write_report_array(pairs.limit(0), scratch) == 0
+    assert [r["value"] for r in spark.read.text(scratch).collect()] == ["[]"]
 
-def test_array_writer_refuses_large_reports(spark, small_dir, scratch):
-    import pytest
 
-    with pytest.raises(ValueError):
-        write_report_array(catalog.grade_pairs(spark, small_dir), scratch, max_rows=10)
+def test_reports_from_delimited_files_equal_those_from_the_table(spark, odd_dir, scratch):
+    from cohortlens.plans import jobs
+
+    options = {"nullValue": "\\N", "emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    e = catalog.enrolments(spark, odd_dir)
+    e.write.options(header=True, sep=";", **options).csv(f"{scratch}/files")
+    got = jobs.delimited_reports_job(spark, f"{scratch}/files", f"{scratch}/out", **options)
+    for name in ("previous_grade_counts", "gender_outcome_counts", "sem1_grade_counts", "marital_outcome_counts"):
+        want = jobs.DESCRIPTIVE_REPORTS[name](e)
+        part = got.where(F.col("report") == name)
+        assert part.count() == want.count()
+        assert part.agg(F.sum("count")).first()[0] == e.count()
+    want = reports.gender_outcome_counts(e).select(F.col("gender").cast("double"), "target", "count")
+    assert got.where("report = 'gender_outcome_counts'").select("value", "target", "count").exceptAll(want).isEmpty()
 
 
 def test_descriptive_job_index_matches_reports(spark, small_dir, scratch):

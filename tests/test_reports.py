@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators import records
 from cohortlens.plans import catalog, reports
 from tests.helpers import assert_frames_match, duckdb_over, enrolment_rows
 
@@ -296,3 +297,27 @@ def test_outcome_variants_are_their_own_values(spark):
     assert labels == [1.0, 0.0, 0.0, 0.0, 0.0, 0.0]
     cells = reports.dropout_by_scholarship(df).head()
     assert (cells["dropout"], cells["enrolled"], cells["graduate"], cells["total"]) == (2, 0, 1, 3)
+
+
+def test_latest_records_without_key_or_time(spark):
+    # Made-up rows: two without a student, one student without any time, one with and without.
+    rows = [(None, 1, "a"), (None, 2, "b"), (1, None, "c"), (2, None, "d"), (2, 5, "e")]
+    df = spark.createDataFrame(rows, "student_id int, submitted_at int, target string")
+    got = {tuple(r) for r in records.latest_records(df, "student_id", "submitted_at").collect()}
+    assert got == {(None, 1, "a"), (None, 2, "b"), (1, None, "c"), (2, 5, "e")}
+
+
+def test_latest_outcome_share_reads_three_columns(spark, sf_dir):
+    plan = catalog.latest_outcome_share(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<student_id:bigint,submitted_at:timestamp,target:string>" in plan
+
+
+def test_model_frames_start_no_job(spark, sf_dir):
+    from cohortlens.plans import modeling
+
+    latest = reports.latest_student_records(catalog.enrolments(spark, sf_dir))
+    spark.sparkContext.setJobGroup("frames", "building model frames")
+    modeling.graduation_frame(latest)
+    modeling.multiclass_frame(latest)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("frames")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import catalog, reports
+from cohortlens.schema import ENROLMENT_NAMES
+from cohortlens.sources import intake
 from cohortlens.streaming import aggregates, upsert
 from tests.helpers import assert_frames_match
 
@@ -43,29 +46,34 @@ def test_dropout_by_age_stream_restarts(spark, arriving):
     assert_frames_match(aggregates.read_dropout_by_age(spark, out).toPandas(), reports.dropout_by_age(e).toPandas())
 
 
-def test_upsert_stream_restarts(spark, arriving):
+@pytest.mark.parametrize("markers", ["true", "false"])
+def test_upsert_stream_restarts(spark, arriving, markers):
     e, late, source, out = arriving
-    query, table = upsert.start_student_record_upsert(spark, source, out, max_files_per_trigger=1, compact_every=2)
-    query.awaitTermination()
-    _deliver(late, source)
-    query, table = upsert.start_student_record_upsert(spark, source, out, max_files_per_trigger=1, compact_every=2)
-    query.awaitTermination()
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", markers)
+    try:
+        upsert.student_record_upsert(spark, source, out, max_files_per_trigger=1)
+        _deliver(late, source)
+        got = upsert.student_record_upsert(spark, source, out, max_files_per_trigger=1)
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     want = reports.latest_student_records(e)
-    # Read merge-on-read (base plus deltas), then again after a final compaction.
-    for _ in range(2):
-        got = upsert.read_keyed_table(spark, out)
-        assert got.count() == want.count()
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-        table.compact()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_upsert_merge_is_idempotent(spark, arriving):
-    e, late, source, out = arriving
-    before = upsert.run_student_record_upsert(spark, source, out, max_files_per_trigger=2, compact_every=3)
-    # Merging records that were already applied leaves the keyed table as it was.
-    replayed = spark.read.parquet(source).select(*before.columns)
-    again = reports.latest_student_records(before.unionByName(replayed))
-    assert again.exceptAll(before).count() == 0 and before.exceptAll(again).count() == 0
+def test_intake_rows_merge_into_the_student_table(spark, small_dir, scratch):
+    lines = [f"{small_dir}/{name}.parquet" for name in ("enrolment_lines", "correction_lines")]
+    got = upsert.intake_upsert_job(spark, f"{small_dir}/enrolments.parquet", lines, scratch).toPandas()
+    rows = [catalog.enrolments(spark, small_dir).withColumns({"source": F.lit(0), "file_name": F.lit(""), "line_no": F.lit(0)}).toPandas()]
+    for i, path in enumerate(lines):
+        rows.append(intake.classify_lines(spark.read.parquet(path)).where("reason is null").drop("line", "reason").withColumn("source", F.lit(i + 1)).toPandas())
+    every = pd.concat([r[[*ENROLMENT_NAMES, "source", "file_name", "line_no"]] for r in rows])
+    ordered = every.sort_values(["source", "file_name", "line_no"]).sort_values("submitted_at", ascending=False, kind="stable", na_position="last")
+    keyed = ordered[ordered["student_id"].notna()].drop_duplicates("student_id")
+    want = pd.concat([keyed, every[every["student_id"].isna()]])[ENROLMENT_NAMES]
+    assert_frames_match(got, want)
+    assert not spark.read.parquet(f"{scratch}/quarantine").isEmpty()
 
 
 def test_stream_queries_over_a_table_file(spark, small_dir):

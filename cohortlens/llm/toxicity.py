@@ -27,7 +27,7 @@ from cohortlens.llm.text_arrays import slices, text_letters
 # Characters that often stand for a letter in disguised words.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s", "@": "a"}
 # Stems of these lengths are learned; shorter terms must match exactly.
-STEMS, EDITABLE = (4, 5, 6), 5
+STEMS, EDITABLE = (4, 5, 6, 7, 8), 5
 # Characters around a match that decide whether it is quoted, and what a quoted match counts.
 WINDOW, QUOTED_WEIGHT = 80, 0.15
 _QUOTES = {'"': '"', "“": "”", "«": "»", "„": "“"}
@@ -171,6 +171,28 @@ def _closed_terms(found: dict[str, int]) -> list[str]:
     return sorted(term for term in kept if not any(term.rstrip("*")[:n] + "*" in kept for n in STEMS if n < len(term.rstrip("*"))))
 
 
+def _telling_terms(sample: DataFrame, n_toxic: int, n_other: int, most: int) -> dict[str, int]:
+    """Terms that 3% of the toxic texts have, and at least four, and a hundred times smaller a share of the others."""
+    found = (
+        sample.mapInArrow(_count_terms, "term string, toxic long, other long")
+        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+        .where((F.col("toxic") >= max(4, 3 * n_toxic // 100)) & (F.col("toxic") * (n_other + 1) > 100 * (F.col("other") + 0.5) * (n_toxic + 1)))
+    )
+    return {row["term"]: row["toxic"] for row in found.orderBy(F.desc("toxic"), "term").limit(50 * most).collect()}
+
+
+def _missed(sample: DataFrame, automaton: Automaton) -> DataFrame:
+    """The sample without the toxic texts that have a match."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keep = batch["toxic"].to_numpy() == 0
+            keep[[row for row in range(batch.num_rows) if not keep[row] and not any(matches(batch["text"].slice(row, 1), automaton))]] = True
+            yield batch.filter(pa.array(keep))
+
+    return sample.mapInArrow(run, sample.schema)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     automaton: Automaton
@@ -192,16 +214,14 @@ def fit_toxicity(labelled: DataFrame, *, most_texts: int = 10_000, most_terms: i
     sizes = dict(sample.groupBy("toxic").count().collect())
     n_toxic, n_other = sizes.get(1, 0), sizes.get(0, 0)
     odds = lambda a, b: (np.log((a + 0.5) / (n_toxic + 1)) - np.log((b + 0.5) / (n_other + 1)))
-    least = max(4, 3 * n_toxic // 100)
-    rows = (
-        sample.mapInArrow(_count_terms, "term string, toxic long, other long")
-        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= least) & (F.col("toxic") * (n_other + 1) > 100 * (F.col("other") + 0.5) * (n_toxic + 1)))
-        .orderBy(F.desc("toxic"), "term").limit(50 * most_terms).collect()
-    )
-    counts = {row["term"]: row["toxic"] for row in rows}
-    terms = sorted(_closed_terms(counts), key=lambda x: (-counts[x], x))[:most_terms]
-    automaton = lexicon_automaton(terms)
+    # The second round learns from the toxic texts that the first round's terms miss.
+    counts = _telling_terms(sample, n_toxic, n_other, most_terms)
+    for last in (False, True):
+        terms = sorted(_closed_terms(counts), key=lambda x: (-counts[x], x))[:most_terms]
+        automaton = lexicon_automaton(terms)
+        if not last:
+            missed = _missed(sample, automaton)
+            counts |= _telling_terms(missed, missed.where("toxic = 1").count(), n_other, most_terms)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

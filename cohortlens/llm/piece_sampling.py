@@ -245,7 +245,7 @@ def sample_pieces(docs: DataFrame, model_file: str, *, seed: int = 0, temperatur
     table = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file, temperature))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=1 << 20):
+        for batch in slices(batches, most=1 << 19):
             ids = sample_segmentations(batch["text"], batch["key"].to_numpy(), table.value)
             data, bounds = text_bytes(batch["text"])
             back, found = decode_segmentations(ids, table.value)

@@ -234,7 +234,7 @@ def fit_toxicity(labelled: DataFrame, *, most_texts: int = 10_000, most_terms: i
         seen[term, edits, label] = n
     weights = np.maximum(odds(seen[:, :, 1], seen[:, :, 0]), 0)
     weights[:, 1] = np.where(seen[:, 1].sum(1) > 0, weights[:, 1], 0.7 * weights[:, 0])  # never seen misspelled: nearly as telling
-    return ToxicityModel(automaton, weights, float(np.log((n_toxic + 1) / (n_toxic + n_other + 20)) - 1.5))
+    return ToxicityModel(automaton, weights, float(np.log((n_toxic + 1) / (n_toxic + n_other + 20)) - 0.5))
 
 
 def _scores(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[int]]:

@@ -40,6 +40,7 @@ def fit_logistic(
     elastic_net: float = 0.8,
     family: str = "auto",
     standardize: bool = True,
+    tolerance: float = 1e-6,
 ) -> PipelineModel:
     """Feature assembly and logistic regression fitted as one model."""
     lr = LogisticRegression(
@@ -50,6 +51,7 @@ def fit_logistic(
         elasticNetParam=elastic_net,
         family=family,
         standardization=standardize,
+        tol=tolerance,
         fitIntercept=True,
     )
     return Pipeline(stages=[_assembler(features), lr]).fit(train)

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import jobs, modeling, reports
+from cohortlens.plans import audits, jobs, modeling, reports
 from cohortlens.session import scratch_path
 from cohortlens.sources import intake
 from cohortlens.sources.reports_io import read_report, write_report, write_report_array
-from cohortlens.sources.tables import read_enrolment_lines, read_enrolments, table_path
+from cohortlens.sources.tables import read_current_students, read_enrolment_lines, read_enrolments, table_path
 from cohortlens.streaming import aggregates, upsert
 
 
@@ -74,6 +74,14 @@ dropout_by_cohort_year = _report(reports.dropout_by_cohort_year)
 latest_outcome_share = _report(reports.latest_outcome_share)
 rule_confusion_counts = _report(reports.rule_confusion_counts)
 rule_metrics = _report(reports.rule_metrics)
+outcome_associations = _report(audits.outcome_associations)
+record_changes = _report(audits.record_changes)
+
+
+def scoring_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the current students' columns differ from those of the enrolments."""
+    current = read_current_students(spark, table_path(base_dir, "current_students"))
+    return audits.scoring_drift_report(enrolments(spark, base_dir), current)
 
 
 def rule_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,6 +142,8 @@ decision_tree_job = _job(jobs.decision_tree_job, "decision_tree_job")
 random_forest_job = _job(jobs.random_forest_job, "random_forest_job")
 naive_bayes_job = _job(jobs.naive_bayes_job, "naive_bayes_job")
 logistic_model_export_job = _job(jobs.logistic_model_export_job, "logistic_model_export_job")
+cohort_backtest_job = _job(jobs.cohort_backtest_job, "cohort_backtest_job")
+logistic_tuning_job = _job(jobs.logistic_tuning_job, "logistic_tuning_job")
 model_save_load_check = _job(jobs.model_save_load_check, "model_save_load_check")
 
 

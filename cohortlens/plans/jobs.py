@@ -248,6 +248,26 @@ def model_save_load_check(spark: SparkSession, enrolments_path: str, output_dir:
     return read_report(spark, f"{output_dir}/check", "test_rows bigint, differing_rows bigint, reloaded boolean")
 
 
+def cohort_backtest_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
+    """Predict each cohort year with a random forest trained on the years before it; one metrics row per year."""
+    write_report(modeling.cohort_backtest(read_enrolments(spark, enrolments_path)), f"{output_dir}/backtest")
+    return read_report(spark, f"{output_dir}/backtest", modeling.BACKTEST_SCHEMA)
+
+
+def logistic_tuning_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
+    """Choose the logistic model's regularization by cross-validation, then save and test the chosen model."""
+    with kept(modeling.tuning_frame(read_enrolments(spark, enrolments_path))) as frame:
+        accuracies = modeling.cross_validated_accuracies(frame)
+        chosen = max(accuracies, key=lambda reg: (accuracies[reg], reg))
+        model = modeling.fit_converged_logistic(feat.train_part(frame), chosen)
+        clf.save_model(model, f"{output_dir}/model")
+        tested = modeling.held_out_metrics(model, frame).head()["accuracy"]
+    rows = [(reg, mean, reg == chosen, tested if reg == chosen else None) for reg, mean in accuracies.items()]
+    schema = "regularization double, mean_accuracy double, chosen boolean, test_accuracy double"
+    write_report(spark.createDataFrame(rows, schema), f"{output_dir}/candidates")
+    return read_report(spark, f"{output_dir}/candidates", schema)
+
+
 def intake_dashboard_job(spark: SparkSession, lines_path: str, output_dir: str) -> DataFrame:
     """Load delivered intake files and refresh the dashboard feeds from them.
 
@@ -271,6 +291,8 @@ JOBS = {
     "naive-bayes": naive_bayes_job,
     "logistic-export": logistic_model_export_job,
     "model-save-load": model_save_load_check,
+    "cohort-backtest": cohort_backtest_job,
+    "logistic-tuning": logistic_tuning_job,
 }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.functions.columns import keyed_split_part
+from cohortlens.functions.columns import keyed_split_bucket, keyed_split_part
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
 from cohortlens.operators.metrics import classification_metrics
@@ -33,6 +33,13 @@ TREE = dict(max_depth=5, max_bins=32, seed=1234)
 FOREST = dict(num_trees=20, max_depth=5, max_bins=32, seed=1234, feature_subset="sqrt")
 NAIVE_BAYES_SMOOTHING = 1.0
 BUCKET_RELATIVE_ERROR = 0.001
+# Regularizations that tuning compares, and the folds it parts the training students into.
+CANDIDATE_REGULARIZATIONS, FOLDS = [0.3, 0.1, 0.03, 0.01], 3
+
+BACKTEST_SCHEMA = (
+    "cohort_year int, train_rows bigint, test_rows bigint, baseline_accuracy double, accuracy double, "
+    "weighted_precision double, weighted_recall double, weighted_f1 double"
+)
 
 
 def graduation_frame(enrolments: DataFrame) -> DataFrame:
@@ -177,6 +184,57 @@ def compare_models(enrolments: DataFrame) -> DataFrame:
     )
 
 
+def cohort_backtest(enrolments: DataFrame) -> DataFrame:
+    """Each cohort year predicted by a random forest trained on all earlier years.
+
+    ``baseline_accuracy`` is what predicting the training rows' commoner label
+    (0.0 on a tie) would reach.  The first year has nothing to learn from and
+    no row.  The driver sees one count per year and label.
+    """
+    spark = enrolments.sparkSession
+    frame = feat.labelled_frame(enrolments, FEATURES, OUTCOME, keep=["cohort_year"]).drop("part").persist()
+
+    def evaluate(year: int) -> tuple:
+        train, test = F.col("cohort_year") < year, F.col("cohort_year") == year
+        model = clf.fit_forest(frame.where(train), FEATURES, **FOREST)
+        m = classification_metrics(model.transform(frame.where(test))).head()
+        before = [sum(n for (y, x), n in counts.items() if y < year and x == label) for label in (0.0, 1.0)]
+        common = counts.get((year, 1.0 if before[1] > before[0] else 0.0), 0)
+        return (year, sum(before), m["rows"], common / m["rows"], m["accuracy"], m["weighted_precision"], m["weighted_recall"], m["weighted_f1"])
+
+    try:
+        grouped = frame.where("cohort_year is not null").groupBy("cohort_year", "label").count().collect()
+        counts = {(r["cohort_year"], r["label"]): r["count"] for r in grouped}
+        years = sorted({year for year, _ in counts})
+        rows = run_concurrently([lambda y=y: evaluate(y) for y in years[1:]])
+    finally:
+        frame.unpersist()
+    return spark.createDataFrame(rows, BACKTEST_SCHEMA)
+
+
+def tuning_frame(enrolments: DataFrame) -> DataFrame:
+    """The graduation frame with each student's ``fold``."""
+    return graduation_frame(enrolments).withColumn("fold", keyed_split_bucket("student_id") % FOLDS).drop(*KEEP)
+
+
+def fit_converged_logistic(train: DataFrame, reg: float) -> PipelineModel:
+    """The graduation logistic regression with another regularization, fitted to the minimum."""
+    return clf.fit_logistic(train, FEATURES, max_iter=1000, reg=reg, elastic_net=LOGISTIC["elastic_net"], tolerance=1e-10)
+
+
+def cross_validated_accuracies(frame: DataFrame) -> dict[float, float]:
+    """Mean accuracy of each candidate regularization over the folds of the training part."""
+    train = feat.train_part(frame)
+
+    def evaluate(reg: float, fold: int) -> float:
+        model = fit_converged_logistic(train.where(F.col("fold") != fold), reg)
+        return classification_metrics(model.transform(train.where(F.col("fold") == fold))).head()["accuracy"]
+
+    tasks = [(reg, fold) for reg in CANDIDATE_REGULARIZATIONS for fold in range(FOLDS)]
+    found = run_concurrently([lambda t=t: evaluate(*t) for t in tasks])
+    return {reg: sum(found[i * FOLDS : (i + 1) * FOLDS]) / FOLDS for i, reg in enumerate(CANDIDATE_REGULARIZATIONS)}
+
+
 # --- Reference SQL (DuckDB, over a view named enrolments) --------------------------------------
 
 _COMPLETE_SQL = (

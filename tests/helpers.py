@@ -59,7 +59,7 @@ def assert_frames_match(got: pd.DataFrame, expected: pd.DataFrame, rel: float =
                 assert (x is None) == (y is None), f"column {c}: {x} vs {y}"
                 if x is not None:
                     assert len(x) == len(y) and all(
-                        abs(float(p) - float(q)) <= rel * (1 + abs(float(q))) for p, q in zip(x, y)
+                        p == q or abs(float(p) - float(q)) <= rel * (1 + abs(float(q))) for p, q in zip(x, y)
                     ), f"column {c}: {x} vs {y}"
         else:
             sa = [str(_plain(x)) if _plain(x) is not None else None for x in a]

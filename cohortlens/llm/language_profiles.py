@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cohortlens.llm.text_arrays import slices, text_letters
 
 DIMENSIONS, GRAM = 1024, 3
+# Text that is profiled at once: its different n-grams are bound once.
+SLICE_BYTES = 2 << 20
 UNDETERMINED = "und"
 
 
@@ -70,7 +72,7 @@ def _gram_counts(column: pa.Array, group: np.ndarray, groups: int, known: dict[i
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[int, np.ndarray] = {}
     total: dict[str, np.ndarray] = {}
-    for batch in slices(batches):
+    for batch in slices(batches, most=SLICE_BYTES):
         langs = batch["lang"].dictionary_encode()
         counts, vectors = _gram_counts(batch["text"], langs.indices.to_numpy(), len(langs.dictionary), known)
         for lang, vector in zip(langs.dictionary.to_pylist(), (counts @ vectors).astype(np.float64), strict=True):
@@ -105,7 +107,7 @@ def identify_languages(docs: DataFrame, prototypes: DataFrame, *, doc_id: str =
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, np.ndarray] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             counts, vectors = _gram_counts(batch["text"], np.arange(batch.num_rows), batch.num_rows, known)
             bundled = counts @ vectors
             cosines = bundled @ matrix.T / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-30)

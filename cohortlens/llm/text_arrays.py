@@ -1,6 +1,6 @@
 """Arrow text columns as flat numpy bytes, and polynomial prefix hashes over them.
 
-The vectorised operators work on slices of a few megabytes, so that a task's
+The vectorised operators work on slices of half a megabyte, so that a task's
 memory does not depend on how many rows Spark puts into a batch.  A text longer
 than a slice is a slice of its own: texts are never cut.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

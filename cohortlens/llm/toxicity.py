@@ -30,6 +30,8 @@ DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s
 STEMS, EDITABLE = (4, 5, 6, 7, 8), 5
 # Characters around a match that decide whether it is quoted, and what a quoted match counts.
 WINDOW, QUOTED_WEIGHT = 80, 0.15
+# Terms that a task counts before it passes them on.
+HELD_TERMS = 200_000
 _QUOTES = {'"': '"', "“": "”", "«": "»", "„": "“"}
 _REPORTS = re.compile(r"\b(said|wrote|called|quote[ds]?|word|term|says|a dit|mot|sagte|wort|dijo|palabra)\b", re.IGNORECASE)
 
@@ -143,8 +145,14 @@ def is_quoted(text: str, start: int, end: int) -> bool:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem, how many toxic and other texts of the task have it."""
+    """For each word and stem, how many toxic and other texts have it; counts of one term may come in parts."""
     seen = (Counter(), Counter())
+
+    def counted() -> pa.RecordBatch:
+        terms = list(seen[1] | seen[0])
+        parts = [pa.array(terms, pa.string()), *(pa.array([seen[x][term] for term in terms], pa.int64()) for x in (1, 0))]
+        return pa.record_batch(parts, ["term", "toxic", "other"])
+
     for batch in slices(batches):
         letters, bounds = text_letters(batch["text"], DISGUISES)
         starts, ends = _word_spans(letters, bounds)
@@ -153,10 +161,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, a, b in zip(batch["toxic"].to_pylist(), of[:-1], of[1:], strict=True):
             words = {joined[i:j] for i, j in zip(starts[a:b], ends[a:b], strict=True) if 4 <= j - i <= 40}
             seen[toxic].update(words | {word[:n] + "*" for word in words for n in STEMS if len(word) > n})
-    terms = list(seen[1] | seen[0])
-    for i in range(0, len(terms), 100_000):
-        part = terms[i : i + 100_000]
-        yield pa.record_batch([pa.array(part, pa.string()), pa.array([seen[1][x] for x in part], pa.int64()), pa.array([seen[0][x] for x in part], pa.int64())], ["term", "toxic", "other"])
+        if len(seen[0]) + len(seen[1]) > HELD_TERMS:
+            yield counted()
+            seen = (Counter(), Counter())
+    yield counted()
 
 
 def _closed_terms(found: dict[str, int]) -> list[str]:
@@ -220,7 +228,7 @@ def fit_toxicity(labelled: DataFrame, *, most_texts: int = 10_000, most_terms: i
         terms = sorted(_closed_terms(counts), key=lambda x: (-counts[x], x))[:most_terms]
         automaton = lexicon_automaton(terms)
         if not last:
-            missed = _missed(sample, automaton)
+            missed = _missed(sample, automaton).checkpoint()
             counts |= _telling_terms(missed, missed.where("toxic = 1").count(), n_other, most_terms)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,8 +58,9 @@ def mix_sources(docs: DataFrame, *, weights: list[float], budget_percent: int =
 
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (its source's words in the mix), ``taken`` (words taken, repeats
-    counted) and ``position`` (0 to 1, when its first word is due).  ``ramps``
-    repeat over the sources and give the schedule's start and end.
+    counted), ``position`` (0 to 1, when its first word is due) and ``positions``
+    (the same for every pass that takes words of it).  ``ramps`` repeat over the
+    sources and give the schedule's start and end.
 
     A source is passed through whole as often as its target allows, in a seeded
     order; the last pass ends at the target, within a document if need be.  So a
@@ -84,9 +85,12 @@ def mix_sources(docs: DataFrame, *, weights: list[float], budget_percent: int =
     passes = F.when(F.col("source_size") > 0, F.floor(asked / F.col("source_size"))).otherwise(0)
     rest = asked - passes * F.col("source_size")
     ramp = lambda i: F.element_at(F.array(*(F.lit(float(x[i])) for x in ramps)), F.col("place") % len(ramps) + 1)
+    due = lambda words: time_of_demand(F.when(F.col("target") > 0, F.least(F.lit(1.0), words / F.col("target"))).otherwise(1.0), ramp(0), ramp(1)) + F.lit(0.0)
+    begun = F.filter(F.transform(F.sequence(F.lit(0).cast("long"), passes.cast("long")), lambda i: i * F.col("source_size") + first), lambda words: (F.col("size") > 0) & (words < asked))
     mixed = running.drop("s").join(targets, F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "source", "size", "source_size", "target",
         (passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - first))).cast("long").alias("taken"),
-        (time_of_demand(F.when(F.col("target") > 0, F.least(F.lit(1.0), first / F.col("target"))).otherwise(1.0), ramp(0), ramp(1)) + F.lit(0.0)).alias("position"),
+        due(first).alias("position"),
+        F.transform(begun, due).alias("positions"),
     )
     return mixed.orderBy("position", "doc_id")

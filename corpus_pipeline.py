@@ -52,8 +52,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     keyed = docs.select(_key().alias("key"), F.struct("*").alias("doc")).dropDuplicates(["key"])
     mix = mix_sources(keyed.select("key", "doc.text", "doc.source"), weights=[3, 1, 2], budget_percent=150, most_repeats=2, doc_id="key")
     times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
-    taken = mix.where("size > 0").select(F.col("doc_id").alias("key"), "position", times.alias("times")).where("times > 0")
-    repeated = keyed.join(taken, "key").withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
+    taken = mix.where("size > 0").select(F.col("doc_id").alias("key"), F.explode(F.slice("positions", F.lit(1), times)).alias("position"))
+    repeated = keyed.join(taken, "key")
     return repeated.orderBy("position", "key").select("doc.*")
 
 

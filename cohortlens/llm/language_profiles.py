@@ -42,14 +42,17 @@ def _distinct(codes: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
 def _gram_counts(column: pa.Array, group: np.ndarray, groups: int, known: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Counts of each distinct n-gram per group of rows, and the n-grams' vectors.
 
-    A run of other characters counts as one word boundary; n-grams without a letter are left out.
+    A run of other characters counts as one word boundary, and so does each end of a text, so that every
+    letter is the middle of one n-gram.  N-grams with a boundary in the middle are left out.
     """
     letters, bounds = text_letters(column)
-    row = np.repeat(np.arange(len(column)), np.diff(bounds))
-    first = np.zeros(len(letters) + 1, bool)
-    first[bounds] = True
-    keep = (letters > 0) | first[:-1] | np.append(True, letters[:-1] > 0)
-    letters, row = letters[keep], row[keep]
+    row = np.repeat(np.arange(len(column)), np.diff(bounds) + 2)
+    ends = np.zeros(len(row), bool)
+    ends[bounds[:-1] + 2 * np.arange(len(column))] = ends[bounds[1:] + 2 * np.arange(len(column)) + 1] = True
+    padded = np.zeros(len(row), letters.dtype)
+    padded[~ends] = letters
+    keep = (padded > 0) | np.append(True, (padded[:-1] > 0) | (row[1:] != row[:-1]))[: len(row)]
+    letters, row = padded[keep], row[keep]
     alphabet, place = _distinct(letters, 0x110000)
     n = max(0, len(letters) - GRAM + 1)
     if not n:

@@ -64,11 +64,24 @@ def best_window_entropy(candidates: DataFrame, keys: list[str]) -> DataFrame:
     return windows.groupBy(*keys).agg(F.max("bits").alias("bits"))
 
 
+def _outside(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The parts of candidates before, between and after known spans that are long enough for a window."""
+    places = candidates.select("row", F.col("start").alias("first"), F.col("end").alias("last"))
+    touching = places.join(known.select("row", "start", "end"), "row").where("start < last and first < end")
+    # Each part ends where a known span starts or, after the last one, where the candidate ends.
+    stops = touching.select("row", "first", "start", "end").union(places.select("row", "first", "last", "last"))
+    before = Window.partitionBy("row", "first").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stops.select("row", "first", F.coalesce(F.max("end").over(before), "first").alias("from"), F.col("start").alias("to")).where(F.col("to") - F.col("from") >= WINDOW)
+    value = F.substring("value", (F.col("from") - F.col("first") + 1).cast("int"), (F.col("to") - F.col("from")).cast("int"))
+    whole = candidates.select("row", "kind", F.col("start").alias("first"), "value")
+    return parts.join(whole, ["row", "first"]).select("row", "kind", F.col("from").alias("start"), F.col("to").alias("end"), value.alias("value"))
+
+
 def find_secrets(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """Every row of ``docs`` as ``doc``, and its ``secrets``: an array of (start, rank, kind, end), in order.
 
     Offsets count code points, ends are exclusive.  Kinds are ``assign``,
-    ``access``, ``hex`` and, for candidates that no known form touches,
+    ``access``, ``hex`` and, for what known forms leave of the candidates,
     ``entropy``.  Null and empty texts have no secrets.  Equal rows get equal spans.
     """
     source = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
@@ -80,9 +93,7 @@ def find_secrets(docs: DataFrame, *, text: str = "text") -> DataFrame:
         known = part if known is None else known.unionByName(part)
     known = known.drop("value").checkpoint()
 
-    candidates = _located(matched, "entropy", CANDIDATE).where(~F.col("value").rlike("|".join(f"(?:{x})" for x in ALLOWED)))
-    touched = known.select(F.col("row").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"))
-    fresh = candidates.join(touched, (F.col("row") == F.col("r")) & (F.col("s") < F.col("end")) & (F.col("start") < F.col("e")), "left_anti")
+    fresh = _outside(_located(matched, "entropy", CANDIDATE), known).where(~F.col("value").rlike("|".join(f"(?:{x})" for x in ALLOWED)))
     bits = best_window_entropy(fresh, ["row", "start"])
     limit = F.when(F.col("value").rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(OTHER_BITS)
     random = fresh.join(bits, ["row", "start"]).where(F.col("bits") >= limit).drop("value", "bits").withColumn("rank", F.lit(len(KNOWN_FORMS)))

@@ -1,10 +1,11 @@
 """Approximate nearest neighbours over a graph that NN-descent improves.
 
 The graph starts from blocks of vectors that lie close on random projections.
-Each round of NN-descent joins every vector with the neighbours of its
-neighbours, in both directions, and keeps the closest.  A query then searches
-greedily: it looks at the neighbours of the closest vectors found so far that
-it has not looked at yet.  Both use the same join of a frontier with the graph.
+Each round of NN-descent compares every vector's neighbours, in both directions,
+with one another and keeps the closest; pairs of which neither is new there are
+left out.  Rounds go on until few neighbours change.  A query then searches
+greedily: it looks at the neighbours of the closest vectors found so far that it
+has not looked at yet, until none of them is left.
 
 Routing uses vectors rounded to one byte a component; results are scored anew
 on the original vectors, in double precision.
@@ -12,6 +13,7 @@ on the original vectors, in double precision.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,10 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Neighbours kept per vector and direction, rows of a starting block, starting projections, rounds of NN-descent.
-NEIGHBOURS, BLOCK, PROJECTIONS, ROUNDS = 20, 2048, 2, 2
-# Vectors a search keeps in view, how many of them it follows at once, and how often.
-VIEW, FOLLOWED, HOPS = 320, 100, 4
+# Neighbours kept per vector and direction, rows of a starting block, starting projections.
+NEIGHBOURS, BLOCK, PROJECTIONS = 30, 2048, 2
+# The graph is done when a round changes no more than this part of all neighbours.
+SETTLED = 0.001
+# Vectors a search keeps in view, and how many of them it follows at once.
+VIEW, FOLLOWED = 640, 160
+# Digits of routing scores: a pair always scores the same, in whatever order its products are added up.
+DIGITS = 5
 
 
 def _rounded(vectors: np.ndarray) -> np.ndarray:
@@ -53,7 +59,7 @@ def _block_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if n < 2:
                 continue
             units = _units(np.frombuffer(b"".join(part["code"].to_pylist()), np.int8).reshape(n, -1))
-            score = units @ units.T
+            score = (units @ units.T).round(DIGITS)
             np.fill_diagonal(score, -2)
             k = min(NEIGHBOURS, n - 1)
             best = np.argpartition(-score, k - 1, axis=1)[:, :k]
@@ -69,11 +75,30 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine = _units(np.frombuffer(b"".join(batch["code"].to_pylist()), np.int8).reshape(batch.num_rows, -1))
             theirs = _units(np.frombuffer(b"".join(batch["codes"].flatten().to_pylist()), np.int8).reshape(-1, mine.shape[1]))
             looking, near = np.repeat(batch["id"].to_numpy(), counts), batch["ids"].flatten().to_numpy()
-            score = np.einsum("ij,ij->i", np.repeat(mine, counts, axis=0), theirs)
+            score = np.einsum("ij,ij->i", np.repeat(mine, counts, axis=0), theirs).round(DIGITS)
             good = (score > np.repeat(batch["floor"].to_numpy(), counts)) & (looking != near)
             yield pa.record_batch([looking[good], near[good], score[good]], ["id", "near", "score"])
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score the pairs in each row's list of which one is ``fresh``; keep those that beat the first one's ``floor``."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            lists = whole.slice(at, 500)["n"]
+            ends, entries = np.append(0, np.cumsum(lists.value_lengths().to_numpy())), lists.flatten()
+            ids, codes, fresh, floor = (entries.field(x) for x in ("near", "code", "fresh", "floor"))
+            ids, fresh, floor = ids.to_numpy(), fresh.to_numpy(zero_copy_only=False), floor.to_numpy()
+            units = _units(np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(ids), -1))
+            found = []
+            for a, b in itertools.pairwise(ends):
+                score = (units[a:b] @ units[a:b].T).round(DIGITS)
+                good = (score > floor[a:b, None]) & (fresh[a:b, None] | fresh[a:b])
+                np.fill_diagonal(good, False)
+                one, other = np.nonzero(good)
+                found.append((ids[a + one], ids[a + other], score[one, other]))
+            yield pa.record_batch([np.concatenate(x) for x in zip(*found, strict=True)], ["id", "near", "score"])
+
+
 def _closest(scored: DataFrame, most: int, *flags: Column) -> DataFrame:
     """Per id the closest ``most`` entries as an array of (score, near, flags...), closest first, each vector once."""
     once = scored.groupBy("id", "near").agg(F.max("score").alias("score"), *flags)
@@ -81,12 +106,17 @@ def _closest(scored: DataFrame, most: int, *flags: Column) -> DataFrame:
     return once.groupBy("id").agg(F.slice(F.sort_array(F.collect_list(entry), asc=False), 1, most).alias("nearest"))
 
 
+def _both_ways(graph: DataFrame) -> DataFrame:
+    """``id``, ``near`` and ``fresh`` of each vector's neighbours and of the closest ones whose neighbour it is."""
+    out = graph.select("id", F.explode("nearest").alias("n")).select("id", "n.*")
+    fresh = F.max("fresh").alias("fresh")
+    back = _closest(out.select(F.col("near").alias("id"), F.col("id").alias("near"), "score", "fresh"), NEIGHBOURS, fresh)
+    return out.select("id", "near", "fresh").union(back.select("id", F.explode("nearest").alias("n")).select("id", "n.near", "n.fresh")).groupBy("id", "near").agg(fresh)
+
+
 def _adjacency(graph: DataFrame, codes: DataFrame) -> DataFrame:
     """Each vector with the codes of its neighbours in both directions."""
-    out = graph.select("id", F.explode("nearest").alias("n")).select("id", "n.near", "n.score")
-    back = _closest(out.select(F.col("near").alias("id"), F.col("id").alias("near"), "score"), NEIGHBOURS)
-    both = out.select("id", "near").union(back.select("id", F.explode("nearest").alias("n")).select("id", "n.near")).distinct()
-    held = both.join(codes.select(F.col("id").alias("near"), F.col("code")), "near").groupBy("id").agg(F.collect_list(F.struct("near", "code")).alias("n"))
+    held = _both_ways(graph).join(codes.select(F.col("id").alias("near"), F.col("code")), "near").groupBy("id").agg(F.collect_list(F.struct("near", "code")).alias("n"))
     return held.select(F.col("id").alias("followed"), F.col("n.near").alias("ids"), F.col("n.code").alias("codes"))
 
 
@@ -95,19 +125,33 @@ def _seen_through(frontier: DataFrame, adjacency: DataFrame) -> DataFrame:
     return joined.mapInArrow(_follow, "id long, near long, score float")
 
 
+def _floor(most: int) -> Column:
+    """The score that a vector must beat to be among the ``most`` nearest."""
+    return F.when(F.size("nearest") == most, F.element_at("nearest", -1)["score"]).otherwise(F.lit(-2.0)).cast("float").alias("floor")
+
+
 def neighbour_graph(codes: DataFrame) -> DataFrame:
-    """``id`` and its ``nearest`` others, as an array of (score, near), by NN-descent over ``codes``."""
+    """``id`` and its ``nearest`` others, as an array of (score, near, fresh), by NN-descent over ``codes``.
+
+    ``fresh`` marks the neighbours that the last round found.  A change brings
+    a vector closer neighbours than before, so the rounds come to an end.
+    """
     start = None
     for i in range(PROJECTIONS):
         part = codes.repartitionByRange(F.col(f"along{i}"), "id").sortWithinPartitions(f"along{i}").select("id", "code").mapInArrow(_block_neighbours, "id long, near long, score float")
         start = part if start is None else start.union(part)
-    graph = _closest(start, NEIGHBOURS).checkpoint()
-    for _ in range(ROUNDS):
-        floor = F.when(F.size("nearest") == NEIGHBOURS, F.element_at("nearest", -1)["score"]).otherwise(F.lit(-2.0)).cast("float")
-        frontier = graph.join(codes.select("id", "code"), "id").select("id", "code", floor.alias("floor"), F.explode("nearest.near").alias("followed"))
-        known = graph.select("id", F.explode("nearest").alias("n")).select("id", "n.near", "n.score")
-        graph = _closest(known.union(_seen_through(frontier, _adjacency(graph, codes))), NEIGHBOURS).checkpoint()
-    return graph
+    fresh = F.min("fresh").alias("fresh")
+    graph = _closest(start.withColumn("fresh", F.lit(True)), NEIGHBOURS, fresh).checkpoint()
+    while True:
+        changed, held = graph.agg(F.sum(F.size(F.filter("nearest", lambda x: x["fresh"]))), F.sum(F.size("nearest"))).first()
+        if (changed or 0) <= SETTLED * (held or 0):
+            return graph
+        about = graph.select("id", _floor(NEIGHBOURS)).join(codes.select("id", "code"), "id").withColumnRenamed("id", "near")
+        met = _both_ways(graph).union(graph.select("id", "id", F.lit(False))).join(about, "near")
+        lists = met.groupBy("id").agg(F.collect_list(F.struct("near", "code", "fresh", "floor")).alias("n")).where("exists(n, x -> x.fresh)")
+        found = lists.select("n").mapInArrow(_compare, "id long, near long, score float").withColumn("fresh", F.lit(True))
+        known = graph.select("id", F.explode("nearest").alias("n")).select("id", "n.near", "n.score", F.lit(False).alias("fresh"))
+        graph = _closest(known.union(found), NEIGHBOURS, fresh).checkpoint()
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -131,10 +175,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 5, vec_i
     asking = source.where("asks").select("id").join(codes.select("id", "code"), "id")
     followed = F.max("followed").alias("followed")
     view = graph.join(asking.select("id"), "id").select("id", F.transform("nearest", lambda x: F.struct(x["score"], x["near"], F.lit(False).alias("followed"))).alias("nearest"))
-    for _ in range(HOPS):
+    while True:
         ahead = F.slice(F.filter("nearest", lambda x: ~x["followed"]), 1, FOLLOWED)
-        floor = F.when(F.size("nearest") == VIEW, F.element_at("nearest", -1)["score"]).otherwise(F.lit(-2.0)).cast("float")
-        view = view.withColumn("ahead", ahead["near"]).withColumn("floor", floor).checkpoint()
+        view = view.select("id", "nearest", ahead["near"].alias("ahead"), _floor(VIEW)).checkpoint()
+        if view.where(F.size("ahead") > 0).isEmpty():
+            break
         frontier = view.join(asking, "id").select("id", "code", "floor", F.explode("ahead").alias("followed"))
         known = view.select("id", "ahead", F.explode("nearest").alias("n")).select("id", "n.near", "n.score", (F.col("n.followed") | F.array_contains("ahead", F.col("n.near"))).alias("followed"))
         view = _closest(known.union(_seen_through(frontier, adjacency).withColumn("followed", F.lit(False))), VIEW, followed)

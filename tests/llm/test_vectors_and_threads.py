@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from cohortlens.llm import neighbour_graph
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.embedding_duplicates import near_duplicate_vectors
 from cohortlens.llm.neighbour_graph import nearest_neighbours
@@ -56,6 +57,22 @@ def test_neighbour_search_recall(spark):
     assert len(few) == 2 and nearest_neighbours(table.limit(0), F.lit(True)).isEmpty()
 
 
+def test_neighbour_graph_settles_from_a_poor_start(spark):
+    points = np.random.default_rng(6).standard_normal((1500, 24))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    # The lines along which the starting blocks are cut say nothing about the vectors here, and blocks hold 40 rows.
+    rows = [(i, bytearray(code.tobytes()), float(i), float(i * 619 % 1500)) for i, code in enumerate(neighbour_graph._rounded(points))]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(size, "40")
+    try:
+        codes = spark.createDataFrame(rows, "id long, code binary, along0 double, along1 double")
+        found = {r["id"]: {n["near"] for n in r["nearest"][:10]} for r in neighbour_graph.neighbour_graph(codes).collect()}
+    finally:
+        spark.conf.unset(size)
+    near = np.argsort(-(units @ units.T), axis=1)[:, 1:11]
+    assert sum(len(found[i] & set(near[i].tolist())) for i in range(1500)) >= 0.95 * 15000
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (300, 300), (41, 100), (500, 499), (499, 500)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())

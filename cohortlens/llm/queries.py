@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.curriculum_mix import mix_sources
 from cohortlens.llm.embedding_duplicates import near_duplicate_vectors
+from cohortlens.llm.filter_audit import audit_filters, failing_ids, repeated_text_ids
 from cohortlens.llm.language_profiles import identify_languages, language_prototypes
 from cohortlens.llm.near_duplicates import near_duplicate_groups
 from cohortlens.llm.neighbour_graph import nearest_neighbours
@@ -95,3 +97,25 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with one label and a cosine of at least 0.93; one of each is kept."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Five filters over all documents in every order: A short, B repetitive, C shouting, D odd signs, E copies."""
+    documents = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    n_words = F.size("words")
+    conditions = {
+        "A": n_words < 200,
+        "B": 100 * F.size(F.array_distinct("words")) < 50 * n_words,
+        "C": 100 * (F.length(text) - F.length(F.translate(text, string.ascii_uppercase, ""))) > 2 * F.length(text),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+    words = documents.withColumn("words", F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != ""))
+    failing = failing_ids(words, conditions) | {"E": repeated_text_ids(documents)}
+    labels = _table(spark, folder, "labels")
+    watched = {name: labels.where(condition).select("doc_id") for name, condition in (("good", "quality = 1"), ("toxic", "toxic = 1"))}
+    audit = audit_filters(documents, failing, watched)
+    return audit.select(
+        "part", F.array_join("filter_order", "").alias("filter_order"), "step", "kept", "removed", "redundant", "unique_fails",
+        F.col("lost_good").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley",
+    )

@@ -17,6 +17,7 @@ from cohortlens.llm.neighbour_graph import nearest_neighbours
 from cohortlens.llm.piece_sampling import sample_pieces
 from cohortlens.llm.repeated_passages import remove_repeated_passages
 from cohortlens.llm.secret_scan import find_secrets
+from cohortlens.llm.token_fertility import judge_quality
 from cohortlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
@@ -84,6 +85,15 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return sample_pieces(_table(spark, folder, "documents"), model)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain counts and tokeniser fertility of every document, and whether it is kept.
+
+    The vocabulary lies in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return judge_quality(_table(spark, folder, "documents"), model)
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """A mix of all sources with weights 3, 1, 2, of one and a half times their words."""
     return mix_sources(_table(spark, folder, "documents"), weights=[3, 1, 2], budget_percent=150, most_repeats=2)

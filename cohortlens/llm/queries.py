@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import string
 
@@ -19,6 +20,7 @@ from cohortlens.llm.repeated_passages import remove_repeated_passages
 from cohortlens.llm.secret_scan import find_secrets
 from cohortlens.llm.token_fertility import judge_quality
 from cohortlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from cohortlens.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -129,3 +131,14 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
         "part", F.array_join("filter_order", "").alias("filter_order"), "step", "kept", "removed", "redundant", "unique_fails",
         F.col("lost_good").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley",
     )
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four codebook entries, with the errors this causes per vector and per label."""
+    codes, codebooks = compress_vectors(_table(spark, folder, "embeddings"))
+    codes = codes.checkpoint()
+    of_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digests = {width: hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest() for width, books in codebooks.items()}
+    digest = F.coalesce(*(F.when(F.col("length") == width, F.lit(x)) for width, x in digests.items()), F.lit(None).cast("string"))
+    code = F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select("vec_id", code.alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))

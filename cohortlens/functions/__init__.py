@@ -10,6 +10,7 @@ from cohortlens.functions.columns import (
     null_if_nan,
     percent_of,
     threshold_rule,
+    utc_date,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "null_if_nan",
     "percent_of",
     "threshold_rule",
+    "utc_date",
 ]

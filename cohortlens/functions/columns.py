@@ -80,3 +80,8 @@ def keyed_split_bucket(key: str | Column, seed: int = 1234) -> Column:
 def keyed_split_part(key: str | Column, train_percent: int = 80, seed: int = 1234) -> Column:
     """'train' when the key's bucket is below ``train_percent``, else 'test'."""
     return F.when(keyed_split_bucket(key, seed) < F.lit(train_percent), F.lit("train")).otherwise(F.lit("test"))
+
+
+def utc_date(c: str | Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast(T.IntegerType()))

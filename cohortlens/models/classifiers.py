@@ -203,10 +203,10 @@ def score_from_table(df: DataFrame, coefficients: DataFrame, features: Sequence[
     return df.select(*keep, z_col.alias("z"), probability.alias("probability"), prediction.alias("prediction"))
 
 
-def naive_bayes_parameters(bucketed_train: DataFrame, bucket_cols: Mapping[str, str], label: str = "label", smoothing: float = 1.0) -> DataFrame:
+def naive_bayes_parameters(bucketed_train: DataFrame, bucket_cols: Mapping[str, str], label: str = "label", smoothing: float = 1.0, classes: int = 2) -> DataFrame:
     """Multinomial naive Bayes in closed form, per class and feature.
 
-    With ``n_c`` rows in class c, ``N`` in all, ``K`` classes, ``d`` features
+    With ``n_c`` rows in class c, ``N`` in all, ``K`` ``classes`` (present or not), ``d`` features
     and ``s_cj`` the sum of feature j over class c::
 
         log_prior      = ln((n_c + a) / (N + K a))
@@ -226,7 +226,7 @@ def naive_bayes_parameters(bucketed_train: DataFrame, bucket_cols: Mapping[str,
     with_prior = sums.select(
         label,
         *[F.col(f"s{i}").cast(T.DoubleType()).alias(f"s{i}") for i in range(len(names))],
-        (F.log(F.col("n_c") + a) - F.log(F.sum("n_c").over(everything) + F.count(F.lit(1)).over(everything) * a)).alias(
+        (F.log(F.col("n_c") + a) - F.log(F.sum("n_c").over(everything) + classes * a)).alias(
             "log_prior"
         ),
     )

@@ -9,7 +9,7 @@ that is never predicted are 0, as in MLlib's evaluator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,3 +48,15 @@ def metrics_from_confusion(confusion: DataFrame) -> DataFrame:
 def classification_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Accuracy and the class-weighted precision, recall and F1 of scored rows."""
     return metrics_from_confusion(confusion_counts(scored, label, prediction))
+
+
+def ranked_pairs_right(scored: DataFrame, group: str, label: str = "label", probability: str = "probability") -> DataFrame:
+    """Per ``group``, the ``share`` of pairs of a positive and a negative row in which the positive one has the higher probability.
+
+    Equal probabilities count half; without such pairs the share is null.  Rows
+    are counted per probability first; one task walks a group's different probabilities in order.
+    """
+    counted = scored.groupBy(group, probability).agg(F.count_if(F.col(label) == 1).cast("double").alias("positives"), F.count_if(F.col(label) != 1).cast("double").alias("negatives"))
+    below = F.sum("negatives").over(Window.partitionBy(group).orderBy(probability)) - F.col("negatives") / 2
+    right = counted.withColumn("right", F.col("positives") * below)
+    return right.groupBy(group).agg(F.try_divide(F.sum("right"), F.sum("positives") * F.sum("negatives")).alias("share"))

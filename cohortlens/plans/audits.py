@@ -43,7 +43,7 @@ def outcome_associations(enrolments: DataFrame) -> DataFrame:
     totals = counted.select("*", in_category.alias("n"), F.sum(in_category).over(column).alias("all"), *[F.sum(n).over(column).alias(f"all_{n}") for n in cells])
 
     def deviation(n: str):
-        expected = F.col("n") * F.col(f"all_{n}") / F.col("all")
+        expected = F.col("n").cast("double") * F.col(f"all_{n}") / F.col("all")
         return F.when(expected > 0, (F.col(n) - expected) ** 2 / expected).otherwise(0.0)
 
     outcomes = sum((F.when(F.max(f"all_{n}") > 0, 1).otherwise(0) for n in cells), F.lit(0))
@@ -68,8 +68,14 @@ def record_changes(enrolments: DataFrame) -> DataFrame:
     Rows of one student and time are copies and count once.  A student's first
     record has no row.  Nulls are equal, and so are NaNs.  A missing time
     counts as earliest; records without a student number are left out.
+
+    Few students have records of different times.  They are found from two
+    columns first, so only their records are compared in full.
     """
-    records = enrolments.where("student_id is not null").dropDuplicates(["student_id", "submitted_at"])
+    time = F.col("submitted_at")
+    several = F.coalesce(F.min(time) < F.max(time), F.lit(False)) | ((F.count(time) > 0) & (F.count(time) < F.count("*")))
+    corrected = enrolments.groupBy("student_id").agg(several.alias("several")).where("several").select("student_id")
+    records = enrolments.join(corrected, "student_id", "left_semi").dropDuplicates(["student_id", "submitted_at"])
     by_time = Window.partitionBy("student_id").orderBy("submitted_at")
     compared = records.withColumn("before", F.lag(F.struct("submitted_at", *CHANGEABLE_NAMES)).over(by_time)).where("before is not null")
     changes = [F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in CHANGEABLE_NAMES]

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import audits, jobs, modeling, reports
+from cohortlens.plans import audits, histories, jobs, modeling, reports, risks
 from cohortlens.session import scratch_path
 from cohortlens.sources import intake
 from cohortlens.sources.reports_io import read_report, write_report, write_report_array
 from cohortlens.sources.tables import read_current_students, read_enrolment_lines, read_enrolments, table_path
-from cohortlens.streaming import aggregates, upsert
+from cohortlens.streaming import aggregates, late_arrivals, upsert
 
 
 def enrolments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,6 +76,10 @@ rule_confusion_counts = _report(reports.rule_confusion_counts)
 rule_metrics = _report(reports.rule_metrics)
 outcome_associations = _report(audits.outcome_associations)
 record_changes = _report(audits.record_changes)
+outcome_survival = _report(histories.outcome_survival)
+records_as_of = _report(histories.records_as_of)
+dropout_rollup = _report(risks.dropout_rollup)
+risk_patterns = _report(risks.risk_patterns)
 
 
 def scoring_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,6 +148,10 @@ naive_bayes_job = _job(jobs.naive_bayes_job, "naive_bayes_job")
 logistic_model_export_job = _job(jobs.logistic_model_export_job, "logistic_model_export_job")
 cohort_backtest_job = _job(jobs.cohort_backtest_job, "cohort_backtest_job")
 logistic_tuning_job = _job(jobs.logistic_tuning_job, "logistic_tuning_job")
+registry_cleaning_job = _job(jobs.registry_cleaning_job, "registry_cleaning_job")
+scholarship_effect_job = _job(jobs.scholarship_effect_job, "scholarship_effect_job")
+prediction_fairness_job = _job(jobs.prediction_fairness_job, "prediction_fairness_job")
+feature_importance_job = _job(jobs.feature_importance_job, "feature_importance_job")
 model_save_load_check = _job(jobs.model_save_load_check, "model_save_load_check")
 
 
@@ -154,6 +162,20 @@ def score_current_students_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def calibrated_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw and calibrated graduation probabilities of the test students; current students are scored too."""
+    return jobs.calibrated_scores_job(
+        spark, _enrolments_path(base_dir), table_path(base_dir, "current_students"), scratch_path(spark, "calibrated_scores")
+    )
+
+
+def dropout_warning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each test student and each current student is to drop out."""
+    return jobs.dropout_warning_job(
+        spark, _enrolments_path(base_dir), table_path(base_dir, "current_students"), scratch_path(spark, "dropout_warning")
+    )
+
+
 # --- Report sink and scan round trips ---------------------------------------------------------
 
 def outcome_share_json_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

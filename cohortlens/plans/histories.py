@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions.columns import utc_date
 from cohortlens.operators.cleaning import clean_values
+from cohortlens.schema import ENROLMENT_COLUMNS
 
 # Cohorts start in September; terms end with February and August.
 FIRST_MONTH, TERM_END_MONTH, MONTHS_PER_TERM = 9, 2, 6
@@ -95,6 +97,14 @@ CLEAN_TARGET_SQL = (
     "WHEN 'dropout' THEN 'Dropout' WHEN 'enrolled' THEN 'Enrolled' WHEN 'graduate' THEN 'Graduate' END"
 )
 
+_DOUBLES = [name for name, dtype in ENROLMENT_COLUMNS if isinstance(dtype, T.DoubleType)]
+
+CLEAN_RECORDS_SQL = f"""
+SELECT * REPLACE ({", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in _DOUBLES)},
+                  CASE WHEN age BETWEEN 17 AND 70 THEN age END AS age, {CLEAN_TARGET_SQL} AS target)
+FROM enrolments QUALIFY row_number() OVER (PARTITION BY student_id, submitted_at) = 1
+"""
+
 OUTCOME_SURVIVAL_SQL = f"""
 WITH r AS (SELECT student_id, submitted_at, cohort_year, course, {CLEAN_TARGET_SQL} AS t FROM enrolments),
 latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY submitted_at DESC) = 1),

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
+from cohortlens.models.calibration import CALIBRATED
+from cohortlens.operators.cleaning import clean_values, distinct_records, repairs
 from cohortlens.operators.metrics import classification_metrics
 from cohortlens.operators.records import complete_condition, latest_records
-from cohortlens.plans import modeling, reports
+from cohortlens.plans import dropout_warning, modeling, reports, risks
 from cohortlens.plans.concurrency import run_concurrently
 from cohortlens.schema import ENROLMENTS_SCHEMA
 from cohortlens.sources.delimited import read_delimited
@@ -280,6 +282,68 @@ def intake_dashboard_job(spark: SparkSession, lines_path: str, output_dir: str)
     return latest_dashboard_data_job(spark, f"{output_dir}/intake/enrolments", f"{output_dir}/dashboard")
 
 
+def registry_cleaning_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
+    """Write one clean row per submitted record below ``clean``, and every repaired value below ``repairs``."""
+    distinct_records(read_enrolments(spark, enrolments_path)).write.mode("overwrite").parquet(f"{output_dir}/distinct")
+    records = read_enrolments(spark, f"{output_dir}/distinct")
+    clean_values(records).write.mode("overwrite").parquet(f"{output_dir}/clean")
+    repairs(records).write.mode("overwrite").parquet(f"{output_dir}/repairs")
+    return read_enrolments(spark, f"{output_dir}/clean")
+
+
+def scholarship_effect_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
+    """Compare dropout with and without a scholarship among comparable students; ``balance`` shows how alike they are."""
+    with kept(risks.comparable_students(read_enrolments(spark, enrolments_path))) as students:
+        stratified = risks.with_strata(students, risks.fit_propensity(students))
+    write_report(risks.scholarship_balance(stratified), f"{output_dir}/balance")
+    write_report(risks.scholarship_effect(stratified), f"{output_dir}/effect")
+    return read_report(spark, f"{output_dir}/effect", "stratum int, students bigint, holders bigint, holder_dropout_rate double, other_dropout_rate double, difference double")
+
+
+def prediction_fairness_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
+    """Fit the graduation logistic model and write how often it errs within each group of test students."""
+    records = feat.labelled_frame(read_enrolments(spark, enrolments_path), modeling.FEATURES, modeling.OUTCOME, keep=modeling.GROUPS)
+    with kept(records) as frame:
+        write_report(modeling.prediction_fairness(modeling.fit_binary_logistic(frame), frame), f"{output_dir}/fairness")
+    return read_report(spark, f"{output_dir}/fairness", modeling.FAIRNESS_SCHEMA)
+
+
+def calibrated_scores_job(spark: SparkSession, enrolments_path: str, current_students_path: str, output_dir: str) -> DataFrame:
+    """Save the graduation model with its calibration, score every current student, and return the scored test rows.
+
+    Current students with a missing feature get a null probability.
+    """
+    with kept(modeling.graduation_frame(read_enrolments(spark, enrolments_path))) as frame:
+        model = modeling.fit_calibrated_logistic(frame)
+        clf.save_model(model, f"{output_dir}/model")
+        probabilities = [clf.positive_probability().alias("raw_probability"), F.col(CALIBRATED).alias("probability")]
+        model.transform(feat.test_part(frame)).select(*modeling.KEEP, "label", *probabilities).write.mode("overwrite").parquet(f"{output_dir}/test")
+    current = read_current_students(spark, current_students_path)
+    complete = complete_condition(current, modeling.FEATURES)
+    filled = [F.when(complete, F.col(c)).otherwise(0).cast("double").alias(c) for c in modeling.FEATURES]
+    scored = model.transform(current.select("student_id", complete.alias("complete"), *filled))
+    scored.select("student_id", F.when(F.col("complete"), F.col(CALIBRATED)).alias("probability")).write.mode("overwrite").parquet(f"{output_dir}/current")
+    return spark.read.parquet(f"{output_dir}/test")
+
+
+def dropout_warning_job(spark: SparkSession, enrolments_path: str, current_students_path: str, output_dir: str) -> DataFrame:
+    """Save the dropout warning model and write the probabilities of test students and current students."""
+    with kept(dropout_warning.finished_students(read_enrolments(spark, enrolments_path))) as students:
+        model = dropout_warning.fit_dropout_warning(students)
+        clf.save_model(model, f"{output_dir}/model")
+        scored = dropout_warning.dropout_warnings(model, students, read_current_students(spark, current_students_path))
+        scored.write.mode("overwrite").partitionBy("part").parquet(f"{output_dir}/warnings")
+    return spark.read.schema("student_id bigint, label double, probability double, part string").parquet(f"{output_dir}/warnings").select("part", "student_id", "label", "probability")
+
+
+def feature_importance_job(spark: SparkSession, enrolments_path: str, output_dir: str) -> DataFrame:
+    """Write how much the dropout warning rests on each column."""
+    with kept(dropout_warning.finished_students(read_enrolments(spark, enrolments_path))) as students:
+        model = dropout_warning.fit_dropout_warning(students)
+        write_report(dropout_warning.feature_importance(model, students), f"{output_dir}/importance")
+    return read_report(spark, f"{output_dir}/importance", dropout_warning.IMPORTANCE_SCHEMA)
+
+
 JOBS = {
     "descriptive-reports": descriptive_reports_job,
     "dashboard-data": dashboard_data_job,
@@ -293,12 +357,22 @@ JOBS = {
     "model-save-load": model_save_load_check,
     "cohort-backtest": cohort_backtest_job,
     "logistic-tuning": logistic_tuning_job,
+    "registry-cleaning": registry_cleaning_job,
+    "scholarship-effect": scholarship_effect_job,
+    "prediction-fairness": prediction_fairness_job,
+    "feature-importance": feature_importance_job,
+}
+# Jobs that also read the current students.
+SCORING_JOBS = {
+    "score-current-students": score_current_students_job,
+    "calibrated-scores": calibrated_scores_job,
+    "dropout-warning": dropout_warning_job,
 }
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlens.plans.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*JOBS, "score-current-students", "intake-load", "intake-dashboard", "delimited-reports"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *SCORING_JOBS, "intake-load", "intake-dashboard", "delimited-reports"]))
     parser.add_argument("--enrolments", help="enrolments Parquet path")
     parser.add_argument("--current-students", help="current_students Parquet path")
     parser.add_argument("--lines", help="enrolment_lines Parquet path (intake-load)")
@@ -306,8 +380,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="output folder; earlier output is replaced")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cohortlens {args.job}").getOrCreate()
-    if args.job == "score-current-students":
-        result = score_current_students_job(spark, args.enrolments, args.current_students, args.output)
+    if args.job in SCORING_JOBS:
+        result = SCORING_JOBS[args.job](spark, args.enrolments, args.current_students, args.output)
     elif args.job == "intake-load":
         result = intake_load_job(spark, args.lines, args.output)
     elif args.job == "delimited-reports":

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from cohortlens.functions.columns import keyed_split_bucket, keyed_split_part
 from cohortlens.models import classifiers as clf
 from cohortlens.models import features as feat
+from cohortlens.models.calibration import calibrate
 from cohortlens.operators.metrics import classification_metrics
 from cohortlens.operators.records import complete_condition, latest_records
 from cohortlens.plans.concurrency import run_concurrently
@@ -235,6 +236,42 @@ def cross_validated_accuracies(frame: DataFrame) -> dict[float, float]:
     return {reg: sum(found[i * FOLDS : (i + 1) * FOLDS]) / FOLDS for i, reg in enumerate(CANDIDATE_REGULARIZATIONS)}
 
 
+# Students below the first mark of their split number train a calibrated model, those below the second calibrate it.
+TRAIN_BELOW, CALIBRATE_BELOW = 60, 80
+
+
+def fit_calibrated_logistic(frame: DataFrame) -> PipelineModel:
+    """The graduation logistic regression and its calibration, fitted on different students of the training part."""
+    use = keyed_split_bucket("student_id")
+    model = clf.fit_logistic(frame.where(use < TRAIN_BELOW), FEATURES, **LOGISTIC)
+    return calibrate(model, frame.where((use >= TRAIN_BELOW) & (use < CALIBRATE_BELOW)))
+
+
+GROUPS = ["gender", "marital_status", "nationality", "displaced", "special_needs", "scholarship"]
+FAIRNESS_SCHEMA = (
+    "column string, value int, test_rows bigint, graduates bigint, predicted_graduates bigint, accuracy double, missed_share double, false_share double"
+)
+
+
+def prediction_fairness(model: PipelineModel, frame: DataFrame) -> DataFrame:
+    """How often a graduation model errs within each group of students; a missing code is a group too."""
+    scored = model.transform(feat.test_part(frame)).select("label", "prediction", F.posexplode(F.array(*GROUPS)).alias("place", "value"))
+    graduate, predicted = F.col("label") == 1, F.col("prediction") == 1
+    counted = scored.groupBy("place", "value").agg(
+        F.count("*").alias("test_rows"),
+        F.count_if(graduate).alias("graduates"),
+        F.count_if(predicted).alias("predicted_graduates"),
+        F.count_if(graduate & ~predicted).alias("missed"),
+        F.count_if(~graduate & predicted).alias("falsely"),
+    )
+    return counted.select(
+        F.get(F.array(*map(F.lit, GROUPS)), F.col("place")).alias("column"), "value", "test_rows", "graduates", "predicted_graduates",
+        (1 - (F.col("missed") + F.col("falsely")) / F.col("test_rows")).alias("accuracy"),
+        F.try_divide("missed", "graduates").alias("missed_share"),
+        F.try_divide("falsely", F.col("test_rows") - F.col("graduates")).alias("false_share"),
+    )
+
+
 # --- Reference SQL (DuckDB, over a view named enrolments) --------------------------------------
 
 _COMPLETE_SQL = (
@@ -290,7 +327,7 @@ cuts AS (
   SELECT label, count(*) AS n_c, {", ".join(f"CAST(sum(b{j}) AS DOUBLE) AS s{j}" for j in range(len(FEATURES)))}
   FROM bucketed WHERE part = 'train' GROUP BY label
 ), t AS (
-  SELECT *, ln((n_c + 1.0) / (sum(n_c) OVER () + count(*) OVER ())) AS log_prior,
+  SELECT *, ln((n_c + 1.0) / (sum(n_c) OVER () + 2)) AS log_prior,
          {" + ".join(f"s{j}" for j in range(len(FEATURES)))} AS s_all
   FROM s
 ), params AS (

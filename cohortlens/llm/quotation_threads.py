@@ -12,9 +12,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Turns of a conversation in which a quoted text is looked up at once.
+SPAN = 1000
 _MARKS = re.compile(r"(?:[ \t]?>)+")
 _INTRODUCES = re.compile(r"(wrote|writes|schrieb|a écrit|escribió)\s*:\s*$", re.IGNORECASE)
 
@@ -66,6 +68,28 @@ def _roots(replies: DataFrame) -> DataFrame:
             return up
 
 
+def _latest_before(asked: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each different ``thread``, ``hash`` and ``time`` of ``asked`` the latest earlier ``original``, where there is one.
+
+    The answer lies in the same span of turns, or it is the last original of an
+    earlier span.  Spans have few different turns, and a conversation few spans.
+    """
+    key, span = ["thread", "hash"], F.floor(F.col("time") / SPAN).alias("span")
+    given = originals.groupBy(*key, "time").agg(F.min("message").alias("message")).select(*key, span, "time", F.struct("time", "message").alias("original"))
+    wanted = asked.where("hash is not null and time is not null").select(*key, span, "time").distinct()
+
+    def earlier(asks: DataFrame, answers: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
+        both = answers.withColumn("asks", F.lit(False)).unionByName(asks.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+        before = Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return both.withColumn(name, F.max("original").over(before)).where("asks").drop("asks", "original")
+
+    near = earlier(wanted, given, [*key, "span"], "time", "near")
+    last = given.groupBy(*key, "span").agg(F.max("original").alias("original"))
+    far = earlier(wanted.select(*key, "span").distinct(), last, key, "span", "far")
+    found = near.join(far, [*key, "span"]).select(*key, "time", F.coalesce("near", "far").alias("original"))
+    return found.where("original is not null")
+
+
 def link_quotations(messages: DataFrame, *, thread: str = "conv_id", time: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """One row per different message, ordered so that replies follow what they reply to.
 
@@ -74,13 +98,13 @@ def link_quotations(messages: DataFrame, *, thread: str = "conv_id", time: str =
     ``reply_to`` (the turn it replies to, in its conversation), ``root`` (the turn
     that began its chain of replies) and ``depth`` (replies from there).
 
-    A passage's original is the earliest earlier message of the same conversation
+    A passage's original is the latest earlier message of the same conversation
     whose own text it equals, as a whole or by a line.  The message replies to the
     original of its last passage of the lowest level.  Without one, or if turn or conversation
     is null, it begins a chain.  Rows that repeat whole are one message.  Null text is empty.
 
-    Originals are reduced to one per conversation and hash before the join, so
-    a text that many messages share costs one row.
+    Messages with one hash are looked up by spans of turns, so a text that many
+    messages of a long conversation share never gathers in one task.
     """
     named = messages.select(F.col(thread).alias("thread"), F.col(time).cast("long").alias("time"), F.col(role).cast("string").alias("role"), F.col(text).alias("text"))
     numbered = named.withColumn("message", F.xxhash64("thread", "time", "role", "text")).dropDuplicates(["message"])
@@ -90,15 +114,14 @@ def link_quotations(messages: DataFrame, *, thread: str = "conv_id", time: str =
     units = F.explode(F.array_distinct(F.concat(F.array("text"), F.split("text", "\n"))))
     originals = (
         parsed.where("thread is not null and time is not null").select("thread", "time", "message", units.alias("unit"))
-        .select("thread", _normal_hash(F.col("unit")).alias("hash"), F.struct("time", "message").alias("original")).where("hash is not null")
-        .groupBy("thread", "hash").agg(F.min("original").alias("original"))
+        .select("thread", _normal_hash(F.col("unit")).alias("hash"), "time", "message").where("hash is not null")
     )
     passages = parsed.select("thread", "time", "message", F.posexplode("passages").alias("place", "passage"))
     # The whole passage comes first, then its lines.
     pieces = F.posexplode(F.concat(F.array(F.array_join("passage.lines", "\n")), F.col("passage.lines")))
     asked = passages.select("thread", "time", "message", "place", "passage.level", pieces.alias("piece", "unit")).withColumn("hash", _normal_hash(F.col("unit")))
     linked = (
-        asked.join(originals, ["thread", "hash"]).where("original.time < time")
+        asked.join(_latest_before(asked, originals), ["thread", "hash", "time"])
         .groupBy("message", "place", "level").agg(F.min(F.struct("piece", "original")).alias("found"))
         .groupBy("message").agg(F.count("*").alias("n_linked"), F.min(F.struct("level", (-F.col("place")).alias("last"), F.col("found.original").alias("original"))).alias("nearest"))
         .select("message", "n_linked", F.col("nearest.original.message").alias("reply_to"), F.col("nearest.original.time").alias("reply_time"))

@@ -102,3 +102,45 @@ def test_quotations_link_to_their_originals(spark):
     assert (got[1, 2]["n_quotes"], got[1, 2]["n_linked"], got[1, 3]["depth"]) == (2, 2, 1)
     assert got[2, 0]["n_linked"] == 0 and got[2, None]["text"] == ""
     assert link_quotations(table.limit(0)).isEmpty()
+
+
+def test_quotations_link_to_the_latest_earlier_message(spark):
+    # Chat turns made up for the test; turns far apart lie in different spans.
+    said = [0, 2, 5, 990, 1010, 4000]
+    asking = [2, 3, 5, 6, 1009, 1010, 1011, 3999, 9000]
+    turns = [(1, t, "a", "Thanks.") for t in said] + [(1, t, "b", f"> Thanks.\nAnswer {t}.") for t in asking]
+    got = {r["turn"]: r["reply_to"] for r in link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).where("role = 'b'").collect()}
+    assert got == {t: max((s for s in said if s < t), default=None) for t in asking}
+
+
+def _exact_neighbours(rows, query, k):
+    """The nearest others by cosine, ties to smaller ids, for vectors whose equal copies score exactly alike."""
+    vectors = {i: np.array(v) for i, v in rows}
+    cosine = lambda v: float(v @ vectors[query] / np.sqrt(v @ v) / np.sqrt(vectors[query] @ vectors[query]))
+    return [i for _, i in sorted((-round(cosine(v), 12), i) for i, v in vectors.items() if i != query and len(v) == len(vectors[query]))[:k]]
+
+
+def test_equal_vectors_are_listed_by_id(spark):
+    points = np.random.default_rng(9).standard_normal((500, 8))
+    points[100:300] = points[100]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    got = {q: [r["vec_id"] for r in found if r["query_id"] == q] for q in range(0, 500, 50)}
+    assert got[150] == [100, 101, 102, 103, 104] and got[100] == [101, 102, 103, 104, 105]
+    assert got == {q: _exact_neighbours(rows, q, 5) for q in got}
+
+
+def test_no_vector_is_lost_over_many_partitions_or_lengths(spark):
+    points = np.random.default_rng(10).standard_normal((60, 8))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(100 + i, p[:3].tolist()) for i, p in enumerate(points[:4])] + [(200, [1.0])]
+    changed = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0).orderBy("rank").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    got = {q: [r["vec_id"] for r in found if r["query_id"] == q] for q in {r["query_id"] for r in found}}
+    assert got == {q: _exact_neighbours(rows, q, 5) for q in [*range(0, 60, 5), 100]}

@@ -208,16 +208,29 @@ class ToxicityModel:
     bias: float
 
 
-def fit_toxicity(labelled: DataFrame, *, most_texts: int = 10_000, most_terms: int = 400, seed: int = 5, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+def _drawn(texts: DataFrame, available: int, wanted: int) -> DataFrame:
+    """The ``wanted`` texts with the smallest ``order``, a hash.
+
+    A bound on the hash leaves a few more than wanted, so the sort's one task reads few texts, however many there are.
+    """
+    enough = wanted + 10 * wanted**0.5 + 100
+    if available > enough:
+        texts = texts.where(F.col("order") < int(enough / available * 2**64) - 2**63)
+    return texts.orderBy("order").limit(wanted)
+
+
+def fit_toxicity(labelled: DataFrame, *, most_texts: int = 10_000, most_terms: int = 400, seed: int = 5, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Learn the lexicon and its weights from labelled texts.
 
     At most ``most_texts`` texts of each label are used, chosen by a seeded
-    hash of the text, and at most ``most_terms`` terms.  Rows without text or
+    hash of number and text, and at most ``most_terms`` terms.  Rows without text or
     label are ignored.  Without toxic texts the lexicon is empty.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    order = F.xxhash64(F.lit(seed), "text")
-    parts = [known.where(F.col("toxic") == x).withColumn("order", order).orderBy("order").limit(most_texts) for x in (1, 0)]
+    known = labelled.select(
+        F.xxhash64(F.lit(seed), doc_id, text).alias("order"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")
+    ).where("text is not null and toxic in (0, 1)")
+    available = dict(known.groupBy("toxic").count().collect())
+    parts = [_drawn(known.where(F.col("toxic") == x), available.get(x, 0), most_texts) for x in (1, 0)]
     sample = parts[0].unionByName(parts[1]).repartition(F.col("order")).select("text", "toxic").checkpoint()
     sizes = dict(sample.groupBy("toxic").count().collect())
     n_toxic, n_other = sizes.get(1, 0), sizes.get(0, 0)

@@ -86,7 +86,8 @@ def read_pieces(model_file: str, temperature: float = 1.0) -> Pieces:
                 raise ValueError(f"piece {text!r} has a space after another character")
     if (byte_piece < 0).any():
         raise ValueError("the model has no byte pieces, so it can't spell every text")
-    keys, targets = np.full(1 << 19, -1), np.full(1 << 19, -1)
+    slots = 1 << max(19, (2 * len(moves)).bit_length())
+    keys, targets = np.full(slots, -1), np.full(slots, -1)
     for (node, char), target in moves.items():
         key = node << 21 | char
         slot = int(_slot(np.array([key]), len(keys))[0])

@@ -6,9 +6,9 @@ exponentially distributed values that hash function ``i`` gives the shingles,
 cut to one byte.  The registers of a union are the larger ones of its parts,
 and similar sets agree in many registers.
 
-Documents that agree in a whole band of registers become candidates.  Within a
-group of candidates, a joint likelihood of the register comparisons excludes
-pairs that cannot be similar enough; the rest are confirmed on full sets.
+Documents that agree in a whole band of registers are compared by their
+registers: a joint likelihood excludes pairs that cannot be similar enough.
+The others join groups of candidates, which are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -21,15 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.text_arrays import mixed, prefix_hashes, slices, span_hashes, text_bytes
+from cohortlens.llm.text_arrays import mixed, slices, text_bytes
 
 # Registers per band and bands. A pair at similarity 0.8 is missed with probability (1 - 0.8^7)^44 = 3e-5.
 ROWS, BANDS = 7, 44
 REGISTERS = ROWS * BANDS
 # The sketch's base and rate: one byte then covers sets of up to a billion shingles.
 LOG_BASE, RATE = float(np.log(1.1)), 20.0
-# Candidates of one group that are compared in one task, per side.
+# Candidates of one group that are confirmed in one task, per side.
 BLOCK = 400
+# Documents of one band that are compared by registers in one task, per side; rows that one call takes.
+BAND_BLOCK, CALL_ROWS = 4000, 20_000
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -40,6 +42,17 @@ _FACTORS = _seeds.integers(0, 1 << 32, REGISTERS, dtype=np.uint32) | np.uint32(1
 _SHIFTS = _seeds.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
 
 
+def word_hashes(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash of each word; ``data`` holds the words' bytes end to end.
+
+    Every byte is scrambled together with its place in the word.  In a
+    polynomial modulo 2^64, long words of a regular build would cancel out.
+    """
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(len(data)) - np.repeat(first, sizes)
+    return mixed(np.add.reduceat(mixed((place.astype(np.uint64) << np.uint64(8)) + data + np.uint64(1)), first)) if len(first) else np.empty(0, np.uint64)
+
+
 def _rolled(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of ``n`` neighbouring word hashes."""
     rolled = np.zeros(max(0, len(words) - n + 1), np.uint64)
@@ -62,7 +75,7 @@ def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     before[bounds[:-1][bounds[:-1] < len(data)]] = False
     after[bounds[1:][bounds[1:] > 0] - 1] = False
     starts = np.flatnonzero(word & ~before)
-    words = span_hashes(prefix_hashes(_LOWER[data]), starts, np.flatnonzero(word & ~after) + 1)
+    words = word_hashes(_LOWER[data[word]], np.flatnonzero(word & ~after) + 1 - starts)
     rolled, of = _rolled(words, n), np.searchsorted(starts, bounds)
     return [
         np.unique(rolled[a : b - n + 1]) if b - a >= n else _rolled(words[a:b], b - a)[:1] ^ np.uint64(b - a) if b > a else words[:0]
@@ -130,6 +143,74 @@ def may_be_similar(agree: np.ndarray, larger: np.ndarray, u: float, v: np.ndarra
     return np.where(grid >= threshold - 0.02, fit, -np.inf).max(1) >= fit.max(1) - 25
 
 
+def _edges(pairs: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([x for x, _ in pairs], pa.int64()), "b": pa.array([x for _, x in pairs], pa.int64())})
+
+
+def _registers(bands: np.ndarray) -> np.ndarray:
+    """The registers that :func:`_bands` packed, one row a document."""
+    return np.ascontiguousarray(bands).view(np.uint8).reshape(len(bands), BANDS, 8)[:, :, :ROWS].reshape(len(bands), REGISTERS)
+
+
+def _alike(registers: np.ndarray, size: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the pairs ``i``, ``j`` that may be similar enough, and how many registers agree."""
+    near = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
+    i, j = i[near], j[near]
+    agree = (registers[i] == registers[j]).sum(1)
+    near = agree * 200 >= REGISTERS * percent
+    i, j, agree = i[near], j[near], agree[near]
+    if len(i):
+        near = may_be_similar(agree, (registers[j] < registers[i]).sum(1), size[i], size[j], percent / 100)
+        i, j, agree = i[near], j[near], agree[near]
+    return i, j, agree
+
+
+def _candidates(percent: int):
+    """Compare documents that share a band by their registers; return as few pairs as connect the same documents.
+
+    A pair that shares several bands is compared in the first of them only, and
+    not at all once both are connected.  All groups of a call are compared at
+    once: first each row with the next one, then with the one after that.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.take(pa.array(np.lexsort(tuple(table[x].to_numpy() for x in ("rep", "second", "first", "band"))))).combine_chunks()
+        ids, side, size, band, first, second = (table[x].to_numpy() for x in ("rep", "side", "n_shingles", "band", "first", "second"))
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+        registers, number = _registers(bands), band.view(np.uint64) >> np.uint64(8 * ROWS)
+        new = np.append(True, (band[1:] != band[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1]))
+        end = np.append(np.flatnonzero(new)[1:], len(ids))[np.cumsum(new) - 1]
+        group, step, rows, pairs = np.arange(len(ids)), 1, np.arange(len(ids)), []
+        while len(rows := rows[rows + step < end[rows]]):
+            i, j = rows, rows + step
+            apart = (group[i] != group[j]) & ((first[i] == second[i]) | (side[i] != side[j]))
+            i, j = i[apart], j[apart]
+            here = (bands[i] == bands[j]).argmax(1) == number[i]
+            i, j, _ = _alike(registers, size, i[here], j[here], percent)
+            for a, b in zip(i.tolist(), j.tolist(), strict=True):
+                x, y = a, b
+                while group[x] != x:
+                    x = group[x]
+                while group[y] != y:
+                    y = group[y]
+                if x != y:
+                    group[max(x, y)] = min(x, y)
+                    pairs.append((ids[a], ids[b]))
+            while (group[group] != group).any():
+                group = group[group]
+            step += 1
+        return _edges(pairs)
+
+    return run
+
+
+def _blocked(rows: DataFrame, group: str, blocks: str, carried: list[str]) -> DataFrame:
+    """Deal each group's rows into blocks and copy each row to every pair of blocks (``first``, ``second``) it takes part in."""
+    placed = rows.withColumn("side", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
+    both = placed.select(group, "side", *carried, F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)).alias("other"))
+    return both.select(group, "side", *carried, F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"))
+
+
 def _linked(n: int, percent: int):
     """Compare the documents of two blocks; return links that join them, as few as connect the same documents."""
 
@@ -142,7 +223,7 @@ def _linked(n: int, percent: int):
         # Where an id stands for several texts, only the one that was sketched counts.
         good = np.array([s.sum(dtype=np.uint64).view(np.int64) for s in sets]) == table["low"].to_numpy()
         size = np.array(list(map(len, sets)))
-        registers = np.stack(table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS, 1).view(np.uint8)[:, :, :ROWS].reshape(len(ids), -1)[None])[0]
+        registers = _registers(table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS))
         same_block = sides.min() == sides.max()
         parent = list(range(len(ids)))
 
@@ -153,21 +234,16 @@ def _linked(n: int, percent: int):
 
         links = []
         for i in np.flatnonzero(good):
-            others = np.flatnonzero(good & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
-            others = others[(others > i) & (same_block | (sides[others] != sides[i]))]
-            if not len(others):
-                continue
-            agree = (registers[others] == registers[i]).sum(1)
-            others, agree = others[agree * 200 >= REGISTERS * percent], agree[agree * 200 >= REGISTERS * percent]
-            larger = (registers[others] < registers[i]).sum(1)
-            keep = may_be_similar(agree, larger, size[i], size[others], percent / 100)
-            for j in others[keep][np.argsort(-agree[keep], kind="stable")]:
+            others = np.flatnonzero(good[i + 1 :]) + i + 1
+            others = others[same_block | (sides[others] != sides[i])]
+            _, others, agree = _alike(registers, size, np.full(len(others), i), others, percent)
+            for j in others[np.argsort(-agree, kind="stable")]:
                 if root(i) != root(j):
                     common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * common >= percent * (size[i] + size[j] - common):
                         parent[root(i)] = root(j)
                         links.append((ids[i], ids[j]))
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+        return _edges(links)
 
     return run
 
@@ -192,19 +268,22 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80,
     ).checkpoint()
     same_set = ["n_shingles", "low", "high"]
     classes = features.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("rep"))
-    nodes = features.join(classes, same_set).where("doc_id = rep").dropDuplicates(["rep"]).select("rep", "low", "bands")
+    nodes = features.join(classes, same_set).where("doc_id = rep").dropDuplicates(["rep"]).select("rep", "n_shingles", "low", "bands")
     keys = nodes.select("rep", F.explode("bands").alias("band"))
-    hubs = keys.groupBy("band").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
-    candidates = connected_components(keys.join(hubs.select("band", "hub"), "band").select("hub", "rep")).checkpoint()
-
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
-    placed = candidates.join(blocks, "component").withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    members = (
-        placed.select("component", "side", F.col("node").alias("rep"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("component", "side", "rep", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"))
+    shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.col("n") / BAND_BLOCK).cast("int").alias("blocks"))
+    meeting = _blocked(keys.join(shared, "band"), "band", "blocks", ["rep"]).checkpoint()
+    calls = meeting.count() // CALL_ROWS + 1
+    pairs = (
+        meeting.join(nodes.drop("low"), "rep")
+        .groupBy(F.pmod(F.xxhash64("band", "first", "second"), F.lit(calls)).alias("call"))
+        .applyInArrow(_candidates(percent), "a long, b long")
     )
+    candidates = connected_components(pairs).select("component", F.col("node").alias("rep")).checkpoint()
+
+    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = _blocked(candidates.join(blocks, "component"), "component", "blocks", ["rep"])
     links = (
-        members.join(nodes, "rep")
+        members.join(nodes.drop("n_shingles"), "rep")
         .join(source.withColumnRenamed("doc_id", "rep"), "rep")
         .groupBy("component", "first", "second")
         .applyInArrow(_linked(words, percent), "a long, b long")

@@ -6,13 +6,15 @@ code, makes ``<code, other> / factor`` an unbiased estimate of the cosine, with
 an error bound that follows from the factor.  Pairs whose bound stays below the
 threshold are dropped; the others are recomputed from the original vectors.
 
-Pieces of the code are also keys: vectors that agree in a piece meet in one
+Pieces of a longer code are keys: vectors that agree in a piece meet in one
 group.  A pair that agrees in several pieces counts in the first of them only.
+Larger tables have longer pieces, and more of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +23,31 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
 
-# Bits per piece and pieces. At a cosine of 0.93 two vectors agree in a bit with probability 0.88
-# and in none of the pieces with probability (1 - 0.88^16)^64 = 1.4e-4.
-PIECE_BITS, PIECES = 16, 64
+# Signs that estimates use.
+CODE_BITS = 1024
 # Standard errors that the confidence bound allows.
 CONFIDENCE = 6.0
 # Vectors of one group that are compared in one task, per side; rows that one call takes.
 BLOCK, CALL_ROWS = 1500, 20_000
 
 
-def rotations(dimensions: int) -> np.ndarray:
-    """A matrix that maps a unit vector to ``PIECE_BITS * PIECES`` turned coordinates, again of length 1."""
-    wanted, random = PIECE_BITS * PIECES, np.random.default_rng(dimensions)
+def key_layout(rows: int) -> tuple[int, int]:
+    """Bits per piece and number of pieces for a table of ``rows`` vectors.
+
+    Vectors 60 degrees apart agree in a bit with probability 2/3, so 1.7 bits more
+    for each doubling of the table keep the number of such partners.  Beyond 24
+    bits the keys would cost more than the comparisons they save.  At a cosine of
+    0.93 a bit agrees with probability 0.88; there are enough pieces to miss such
+    a pair, by agreeing in none, with a probability of at most 1.4e-4.
+    """
+    bits = int(np.clip(round(1.7 * np.log2(max(rows, 1))) - 7, 16, 24))
+    return bits, int(np.ceil(np.log(1.4e-4) / np.log1p(-(0.88**bits))))
+
+
+@lru_cache(maxsize=8)
+def rotations(dimensions: int, wanted: int) -> np.ndarray:
+    """A matrix that maps a unit vector to ``wanted`` turned coordinates, again of length 1."""
+    random = np.random.default_rng(dimensions)
     turned = [np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0] for _ in range(-(-wanted // dimensions))]
     columns = np.concatenate(turned, axis=1)[:, :wanted]
     return columns * np.sqrt(dimensions / wanted)
@@ -42,17 +57,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = batch["vector"].value_lengths().to_numpy()
-        for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            unit = _matrix(part["vector"])
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            turned = unit @ rotations(int(size))
-            factor = np.abs(turned).sum(1) / np.sqrt(turned.shape[1])
-            codes = np.packbits(turned > 0, axis=1)
-            yield pa.record_batch([part["rep"], pa.array([x.tobytes() for x in codes], pa.binary()), pa.array(factor)], ["rep", "code", "factor"])
+def _encode(bits: int, pieces: int):
+    """Each vector's code, its correction factor, and the pieces that are its keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, 2000) for i in range(0, whole.num_rows, 2000)):
+                sizes = batch["vector"].value_lengths().to_numpy()
+                for size in np.unique(sizes):
+                    part = batch.filter(pa.array(sizes == size))
+                    unit = _matrix(part["vector"])
+                    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+                    turned = unit @ rotations(int(size), CODE_BITS)
+                    factor = np.abs(turned).sum(1) / np.sqrt(CODE_BITS)
+                    keys = np.packbits((unit @ rotations(int(size), bits * pieces) > 0).reshape(len(unit), pieces, bits), axis=2)
+                    packed = [pa.array([x.tobytes() for x in y], pa.binary()) for y in (np.packbits(turned > 0, axis=1), keys)]
+                    yield pa.record_batch([part["rep"], packed[0], pa.array(factor), packed[1]], ["rep", "code", "factor", "pieces"])
+
+    return run
 
 
 def _labelled(links: np.ndarray) -> np.ndarray:
@@ -68,7 +90,7 @@ def _labelled(links: np.ndarray) -> np.ndarray:
         label = now
 
 
-def _compare(threshold: float):
+def _compare(threshold: float, n_pieces: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
@@ -79,8 +101,9 @@ def _compare(threshold: float):
         codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
         vectors = _matrix(table["vector"].combine_chunks())
         norms = np.linalg.norm(vectors, axis=1)
-        turn = rotations(vectors.shape[1])
-        pieces = codes.view(np.uint16)
+        turn = rotations(vectors.shape[1], CODE_BITS)
+        packed = np.frombuffer(b"".join(table["pieces"].to_pylist()), np.uint8).reshape(len(ids), n_pieces, -1)
+        pieces = sum(packed[:, :, i].astype(np.uint32) << np.uint32(8 * i) for i in range(packed.shape[2]))
         heads = np.flatnonzero(np.append(True, (groups[:, 1:] != groups[:, :-1]).any(0)))
         found = []
         for a, b in zip(heads, np.append(heads[1:], len(ids)), strict=True):
@@ -102,7 +125,7 @@ def _compare(threshold: float):
             left, right, may = left[rows], right[columns], may[np.ix_(rows, columns)]
             exact = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
             links = may & (exact >= threshold)
-            for i in range(piece[a]):
+            for i in range(piece[a] if links.any() else 0):
                 links &= pieces[left, i][:, None] != pieces[right, i][None, :]
             for mine, others, weight in ((left, links, copies[right]), (right, links.T, copies[left])):
                 count = others @ weight
@@ -134,11 +157,12 @@ def near_duplicate_vectors(vectors: DataFrame, *, threshold: float = 0.93, vec_i
     source = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     finite = "label is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x != 0)"
     nodes = source.where(finite).groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).checkpoint()
-    coded = nodes.select("rep", "vector").mapInArrow(_encode, "rep long, code binary, factor double").join(nodes, "rep").checkpoint()
+    bits, pieces = key_layout(nodes.count())
+    coded = nodes.select("rep", "vector").mapInArrow(_encode(bits, pieces), "rep long, code binary, factor double, pieces binary").join(nodes, "rep").checkpoint()
 
-    width = PIECE_BITS // 8
-    keys = coded.select("rep", "label", F.size("vector").alias("size"), "code", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).alias("piece")).select(
-        "rep", "piece", F.xxhash64("label", "size", "piece", F.expr(f"substring(code, piece * {width} + 1, {width})")).alias("bucket")
+    width = -(-bits // 8)
+    keys = coded.select("rep", "label", F.size("vector").alias("size"), "pieces", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("piece")).select(
+        "rep", "piece", F.xxhash64("label", "size", "piece", F.expr(f"substring(pieces, piece * {width} + 1, {width})")).alias("bucket")
     )
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     placed = keys.join(shared, "bucket").withColumn("side", F.pmod(F.xxhash64("rep"), "blocks").cast("int")).checkpoint()
@@ -147,9 +171,9 @@ def near_duplicate_vectors(vectors: DataFrame, *, threshold: float = 0.93, vec_i
     )
     calls = placed.count() // CALL_ROWS + 1
     found = (
-        members.join(coded.select("rep", "copies", "vector", "code", "factor"), "rep")
+        members.join(coded.select("rep", "copies", "vector", "code", "factor", "pieces"), "rep")
         .groupBy(F.size("vector").alias("size"), F.pmod(F.xxhash64("bucket", "first", "second"), F.lit(calls)).alias("call"))
-        .applyInArrow(_compare(threshold), "a long, b long, links long")
+        .applyInArrow(_compare(threshold, pieces), "a long, b long, links long")
         .checkpoint()
     )
     direct = found.where("a = b").groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm import neighbour_graph
+from cohortlens.llm import embedding_duplicates, neighbour_graph
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.embedding_duplicates import near_duplicate_vectors
 from cohortlens.llm.neighbour_graph import nearest_neighbours
@@ -22,7 +23,10 @@ def _vectors(spark):
     return rows, odd, spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")
 
 
-def test_embedding_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("rows", [1, 60_000, 10**9])
+def test_embedding_duplicates_match_brute_force(spark, monkeypatch, rows):
+    layout = embedding_duplicates.key_layout(rows)  # keys as a table of this size would have them
+    monkeypatch.setattr(embedding_duplicates, "key_layout", lambda _: layout)
     rows, odd, table = _vectors(spark)
     ids, labels = np.array([r[0] for r in rows]), np.array([r[2] for r in rows])
     units = np.array([r[1] for r in rows])

@@ -16,19 +16,20 @@ the repeated windows; the matching bytes are compared before a match counts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text_arrays import mixed, prefix_hashes, slices, span_hashes, text_bytes
+from cohortlens.llm.text_arrays import joined_bytes, mixed, prefix_hashes, slices, span_hashes, text_bytes
 from cohortlens.session import scratch_path
 
 ANCHOR = 40
 # Windows of a text that are anchored at once; the lower bits of a packed value hold the position.
 _PIECE, _POSITION_BITS = 1 << 22, np.uint64(23)
-# Runs that one task sorts together, and the largest group with one anchor that is sorted at all.
+# Runs that one task sorts together.
 SORTED_RUNS = 20_000
 
 
@@ -174,7 +175,7 @@ def _sorted_edges(length: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("key").combine_chunks()
         column = lambda name: table[name].to_numpy().astype(np.int64)
-        data, bounds = text_bytes(pa.chunked_array(table["bytes"]).combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
+        data, bounds = joined_bytes(pa.chunked_array(table["bytes"]).combine_chunks().cast(pa.large_binary()))
         left = column("anchor") - column("first")
         anchor = bounds[:-1] + left
         found = [(i, column("anchor")[i] - most, column("anchor")[i] - fewest) for i, most, fewest in repeated_offsets(data, anchor, left, bounds[1:] - anchor, column("key"), length)]
@@ -184,19 +185,56 @@ def _sorted_edges(length: int):
     return run
 
 
-def _window_prints(length: int):
-    """Every window of the runs with a fingerprint of its bytes."""
+def _narrowed(length: int, offsets: int):
+    """Cut runs into runs whose windows hold the anchor at one of ``offsets`` neighbouring places.
+
+    All windows of such a part have ``length - offsets + 1`` bytes around the
+    anchor in common, and these make its new key.  Equal windows hold the anchor
+    at the same place, so they meet again under one key.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, first, last, text in zip(*(batch[x].to_pylist() for x in ("row", "first", "last", "bytes")), strict=True):
-                at = np.arange(last - first + 1)
-                prints = span_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), at, at + length)
-                yield pa.record_batch([np.full(len(at), row), (first + at).astype(np.int32), prints.view(np.int64)], ["row", "first", "print"])
+        for batch in slices(batches, "bytes"):
+            column = lambda name: batch[name].to_numpy().astype(np.int64)
+            data, bounds = joined_bytes(batch["bytes"].cast(pa.large_binary()))
+            prefixes, anchor = prefix_hashes(data), column("anchor")
+            most, fewest = anchor - column("first"), anchor - column("last")
+            parts = most // offsets - fewest // offsets + 1
+            item = np.repeat(np.arange(len(parts)), parts)
+            low = (np.arange(len(item)) - np.repeat(np.cumsum(parts) - parts, parts) + (fewest // offsets)[item]) * offsets
+            at, anchor = (bounds[:-1] + most)[item], anchor[item]
+            most, fewest = np.minimum(most[item], low + offsets - 1), np.maximum(fewest[item], low)
+            key = mixed(span_hashes(prefixes, at - low, at - low - offsets + 1 + length) + low.astype(np.uint64))
+            content = mixed(span_hashes(prefixes, at - most, at - fewest + length) + most.astype(np.uint64))
+            texts = [data[a:b].tobytes() for a, b in zip(at - most, at - fewest + length, strict=True)]
+            places = (x.astype(np.int32) for x in (anchor - most, anchor - fewest, anchor))
+            yield pa.record_batch([column("row")[item], key.view(np.int64), content.view(np.int64), *places, pa.array(texts, pa.binary())], ["row", "key", "content", "first", "last", "anchor", "bytes"])
 
     return run
 
 
+def _split_crowded(runs: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Part different runs that crowd around one anchor until at most ``most`` of them share a key.
+
+    Returns the parts to sort, and the windows of parts that are equal as a whole.
+    Each round quarters the places of the anchor within a window.  Where one
+    place is left, runs with one key are equal, so the rounds end by themselves.
+    """
+    to_sort, equal, offsets = [], [], length - ANCHOR + 1
+    while offsets > 1:
+        offsets = -(-offsets // 4)
+        parts = runs.mapInArrow(_narrowed(length, offsets), "row long, key long, content long, first int, last int, anchor int, bytes binary").checkpoint()
+        contents = parts.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first")).alias("one")).checkpoint()
+        equal.append(parts.join(contents.where("copies > 1"), ["key", "content"]).select("row", "first", "last"))
+        sizes = contents.groupBy("key").agg(F.count("*").alias("contents")).where("contents > 1").checkpoint()
+        different = parts.join(contents.select("key", "content", "one.*"), ["key", "content", "row", "first"]).join(sizes, "key")
+        to_sort.append(different.where(F.col("contents") <= most).drop("contents"))
+        runs = different.where(F.col("contents") > most).drop("contents")
+        if sizes.where(F.col("contents") > most).isEmpty():
+            break
+    return reduce(DataFrame.unionByName, to_sort), reduce(DataFrame.unionByName, equal)
+
+
 def _cut(length: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
 
@@ -232,9 +270,9 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, doc_id: str
     texts shorter than ``length`` stay whole.  Rows that repeat whole count as
     copies of each other.  Extra columns are ignored.
 
-    ``length`` must be at least 80.  A group of more than ``sorted_runs`` different runs with one
-    anchor is not sorted by one task: its windows are counted by fingerprint,
-    a grouped count that Spark spreads and pre-aggregates.
+    ``length`` must be at least 80.  One task sorts about ``sorted_runs`` runs
+    together.  Where more different runs than that share an anchor, they are
+    parted by the bytes around it first, and sorted in the same way.
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
@@ -243,8 +281,10 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, doc_id: str
     # The anchoring pass runs twice: that is cheaper than storing a row for every anchor of the corpus.
     runs = source.select("row", "text").mapInArrow(_runs(length), "row long, key long, content long, first int, last int, anchor int")
     keys = runs.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
+    # With the keys stored, the join reads two plain exchanges, and Spark can split an anchor that many texts share.
+    keys = keys.select("key", (F.col("low") == F.col("high")).alias("equal")).checkpoint()
     path = scratch_path(spark, "repeated-anchors")
-    runs.join(keys.select("key", (F.col("low") == F.col("high")).alias("equal")), "key").write.parquet(path)
+    runs.join(keys, "key").write.parquet(path)
     repeated = spark.read.parquet(path)
     whole = repeated.where("equal").select("row", "first", "last")
     edges = (
@@ -257,25 +297,29 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, doc_id: str
     copied = edges.where("copies > 1").select("key", "content")
     also_whole = repeated.where("not equal").join(copied, ["key", "content"]).select("row", "first", "last")
 
-    crowded = edges.groupBy("key").count().where(F.col("count") > sorted_runs).select("key", F.lit(True).alias("crowded"))
     bytes_ = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
-    # Keeping doc_id makes all joins with the texts read one exchange, so Spark moves the texts once.
-    texts = edges.join(source, "row").select("doc_id", "row", "key", "first", "last", "anchor", bytes_.alias("bytes"))
-    texts = texts.dropDuplicates(["row", "first"]).join(crowded, "key", "left")
-    shards = edges.count() // sorted_runs + 1
-    edge_windows = (
-        texts.where("crowded is null")
-        .drop("crowded", "last")
+
+    def with_bytes(some: DataFrame) -> DataFrame:
+        # Keeping doc_id makes all joins with the texts read one exchange, so Spark moves the texts once.
+        texts = some.join(source, "row").select("doc_id", "row", "key", "first", "last", "anchor", bytes_.alias("bytes"))
+        return texts.dropDuplicates(["row", "first"]).drop("doc_id")
+
+    found, n_sorted = [whole, also_whole], edges.count()
+    crowded = edges.groupBy("key").count().where(F.col("count") > sorted_runs).select("key").checkpoint()
+    if crowded.isEmpty():
+        to_sort = with_bytes(edges)
+    else:
+        parts, equal = _split_crowded(with_bytes(edges.join(crowded, "key", "left_semi")), length, sorted_runs)
+        to_sort = with_bytes(edges.join(crowded, "key", "left_anti")).unionByName(parts.drop("content"))
+        n_sorted += parts.count()
+        found.append(equal)
+    shards = n_sorted // sorted_runs + 1
+    found.append(
+        to_sort.drop("last")
         .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
         .applyInArrow(_sorted_edges(length), "row long, first int, last int")
     )
-    prints = texts.where("crowded").select("doc_id", "row", "first", "last", "bytes").mapInArrow(_window_prints(length), "row long, first int, print long")
-    counted = prints.join(prints.groupBy("print").count().where("count > 1"), "print").select("row", "first", F.col("first").alias("last"))
-
-    windows = (
-        whole.unionByName(also_whole).unionByName(edge_windows).unionByName(counted)
-        .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
-    )
+    windows = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
     return source.join(windows, "row", "left").select("doc_id", "text", "windows").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     )

@@ -23,7 +23,11 @@ _powers: dict[int, np.ndarray] = {}
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes end to end, and each row's start (plus the end); null is empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    return joined_bytes(pc.fill_null(column.cast(pa.large_string()), ""))
+
+
+def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`text_bytes`, for a large binary or string column without nulls."""
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or len(bounds) == 0 or bounds[-1] == bounds[0]:

@@ -42,9 +42,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
-    clean = find_secrets(docs).select("doc.*", redacted(F.col("doc.text"), F.col("secrets")).alias("clean_text"))
-    text = {"text": F.col("clean_text"), "n_chars": F.when(F.col("clean_text").isNotNull(), F.length("clean_text").cast("long"))}
-    return clean.select(*(text.get(name, F.col(name)).alias(name) for name in docs.columns))
+    clean = find_secrets(docs).select("doc", redacted(F.col("doc.text"), F.col("secrets")).alias("clean_text"))
+    text = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return clean.select(*(text.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -77,6 +77,19 @@ def _encode(bits: int, pieces: int):
     return run
 
 
+def _decode(codes: np.ndarray, dimensions: int) -> np.ndarray:
+    """The vectors whose turned coordinates are the codes' signs, at length 1 before they are turned back."""
+    back = rotations(dimensions, CODE_BITS).T / np.sqrt(CODE_BITS)
+    return np.concatenate([(np.unpackbits(codes[i : i + 2000], axis=1) * 2.0 - 1) @ back for i in range(0, len(codes), 2000)])
+
+
+def _clear_earlier(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Clear the links between rows that also agree in an earlier piece, where they count."""
+    step = 500_000 // (right.size + 1) + 1
+    for i in range(0, len(left), step):
+        links[i : i + step] &= ~(left[i : i + step, None] == right).any(2)
+
+
 def _labelled(links: np.ndarray) -> np.ndarray:
     """The first linked row or column of each connected part, for the rows and then the columns of a link matrix."""
     rows, columns = links.shape
@@ -101,7 +114,9 @@ def _compare(threshold: float, n_pieces: int):
         codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
         vectors = _matrix(table["vector"].combine_chunks())
         norms = np.linalg.norm(vectors, axis=1)
-        turn = rotations(vectors.shape[1], CODE_BITS)
+        units, error = vectors / norms[:, None], CONFIDENCE * np.sqrt((1 - factor**2) / CODE_BITS) / factor
+        # Turned back once per row, a code's inner products take as many steps as the vectors have components.
+        decoded = _decode(codes, vectors.shape[1]) / factor[:, None]
         packed = np.frombuffer(b"".join(table["pieces"].to_pylist()), np.uint8).reshape(len(ids), n_pieces, -1)
         pieces = sum(packed[:, :, i].astype(np.uint32) << np.uint32(8 * i) for i in range(packed.shape[2]))
         heads = np.flatnonzero(np.append(True, (groups[:, 1:] != groups[:, :-1]).any(0)))
@@ -112,21 +127,16 @@ def _compare(threshold: float, n_pieces: int):
             left, right = np.arange(a, b if one_block else middle), np.arange(middle, b)
             if not len(left) or len(right) < 1 + one_block:
                 continue
-            signs = (np.unpackbits(codes[left], axis=1).astype(np.float64) * 2 - 1) / np.sqrt(turn.shape[1])
-            units = vectors[right] / norms[right, None]
-            estimate = signs @ (units @ turn).T / factor[left, None]
-            error = CONFIDENCE * np.sqrt((1 - factor[left] ** 2) / turn.shape[1]) / factor[left]
-            may = estimate + error[:, None] >= threshold
+            may = decoded[left] @ units[right].T + error[left, None] >= threshold
             if one_block:
-                may &= np.arange(len(left))[:, None] < np.arange(len(right))[None, :]
-            rows, columns = np.flatnonzero(may.any(1)), np.flatnonzero(may.any(0))
-            if not len(rows):
+                may = np.triu(may, 1)
+            if not may.any():
                 continue
+            rows, columns = np.flatnonzero(may.any(1)), np.flatnonzero(may.any(0))
             left, right, may = left[rows], right[columns], may[np.ix_(rows, columns)]
             exact = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
             links = may & (exact >= threshold)
-            for i in range(piece[a] if links.any() else 0):
-                links &= pieces[left, i][:, None] != pieces[right, i][None, :]
+            _clear_earlier(links, pieces[left, : piece[a]], pieces[right, : piece[a]])
             for mine, others, weight in ((left, links, copies[right]), (right, links.T, copies[left])):
                 count = others @ weight
                 found.append((ids[mine[count > 0]], ids[mine[count > 0]], count[count > 0]))

@@ -12,6 +12,8 @@ before, so no record is lost or counted twice.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,8 @@ from cohortlens.streaming.common import is_directory, parquet_stream
 
 CHECKPOINT, PROGRESS, PUBLISHED, LATE = "checkpoint", "progress", "published", "late"
 DAYS_OPEN = 90
+#: A backlog is read in up to so many micro-batches, however many files it has.
+BACKLOG_BATCHES = 8
 PROGRESS_SCHEMA = "month date, published_count bigint, late_count bigint, closed boolean, newest date"
 
 
@@ -88,6 +92,13 @@ def read_month_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def late_arrivals_stream(spark: SparkSession, source: str, output_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read everything available and return the counts per month."""
+    """Read everything available and return the counts per month.
+
+    Without ``max_files_per_trigger``, every micro-batch takes an equal share of
+    the files, so months close on the way and a folder of many files needs no more batches.
+    """
+    if not max_files_per_trigger:
+        files = len(spark.read.schema(ENROLMENTS_SCHEMA).parquet(source).inputFiles())
+        max_files_per_trigger = max(1, math.ceil(files / BACKLOG_BATCHES))
     start_late_arrivals_stream(spark, source, output_dir, max_files_per_trigger).awaitTermination()
     return read_month_counts(spark, output_dir)

@@ -218,6 +218,16 @@ def test_closed_months_stay_final_and_late_records_are_kept(spark, scratch):
     assert [str(r["submitted_at"]) for r in late_arrivals.read_late_records(spark, out).collect()] == ["2021-01-07 00:00:00"]
 
 
+def test_many_files_are_read_in_few_micro_batches(spark, scratch):
+    source, out = f"{scratch}/in", f"{scratch}/out"
+    rows = [_record(i, f"2021-{1 + i % 12:02}-01", "Enrolled") for i in range(60)]
+    enrolment_rows(spark, rows).repartition(20).write.parquet(source)
+    counts = late_arrivals.late_arrivals_stream(spark, source, out).collect()
+    assert len(counts) == 12 and all(r["row_count"] == 5 == r["published_count"] + r["late_count"] for r in counts)
+    batches = spark.read.parquet(f"{out}/{late_arrivals.PROGRESS}").select("batch").distinct().count()
+    assert 1 < batches <= late_arrivals.BACKLOG_BATCHES
+
+
 def test_associations_of_billions_of_rows_do_not_overflow(spark):
     plan = audits.outcome_associations(enrolment_rows(spark, []))._jdf.queryExecution().optimizedPlan().toString()
     assert "cast(n#" in plan and "as double) * cast(all_n0#" in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -13,6 +14,8 @@ from cohortlens.functions.columns import binary_label, keyed_split_part, null_if
 from cohortlens.operators.records import complete_condition
 
 BUCKET_PROBABILITIES_5 = [0.2, 0.4, 0.6, 0.8]
+#: Training rows that one task holds in memory while a forest grows.
+PART_ROWS = 500_000
 
 
 def label_index(df: DataFrame, outcome: str) -> DataFrame:
@@ -56,6 +59,15 @@ def labelled_frame(
     )
 
 
+def in_even_parts(frame: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """The frame's rows dealt evenly into partitions of up to about ``part_rows``; a smaller frame stays as it is.
+
+    A scan packs files by their size, so a few narrow columns of wide files come in very long partitions.
+    """
+    parts = math.ceil(frame.count() / part_rows)
+    return frame.repartition(max(parts, frame.sparkSession.sparkContext.defaultParallelism)) if parts > 1 else frame
+
+
 def train_part(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("part") == "train")
 

@@ -193,7 +193,7 @@ def cohort_backtest(enrolments: DataFrame) -> DataFrame:
     no row.  The driver sees one count per year and label.
     """
     spark = enrolments.sparkSession
-    frame = feat.labelled_frame(enrolments, FEATURES, OUTCOME, keep=["cohort_year"]).drop("part").persist()
+    frame = feat.in_even_parts(feat.labelled_frame(enrolments, FEATURES, OUTCOME, keep=["cohort_year"]).drop("part")).persist()
 
     def evaluate(year: int) -> tuple:
         train, test = F.col("cohort_year") < year, F.col("cohort_year") == year

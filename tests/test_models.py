@@ -30,6 +30,16 @@ def test_label_index_orders_by_frequency_then_text(spark):
     assert got == [("c", 0.0), ("a", 1.0), ("b", 2.0)]
 
 
+def test_long_partitions_are_dealt_evenly(spark):
+    sizes = lambda df: [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    n = spark.sparkContext.defaultParallelism
+    long = spark.range(0, 1000 * n, 1, 1)
+    assert sizes(long) == [1000 * n]
+    dealt = sizes(feat.in_even_parts(long, 500))
+    assert sum(dealt) == 1000 * n and max(dealt) < 600
+    assert sizes(feat.in_even_parts(long, 1000 * n)) == [1000 * n]
+
+
 def test_label_index_equals_string_indexer(spark, odd_dir):
     from pyspark.ml.feature import StringIndexer
 

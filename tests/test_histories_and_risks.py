@@ -181,6 +181,14 @@ def test_exchanged_values_are_a_permutation_per_column(spark):
         assert all(sorted(x) == sorted(y) for x, y in zip(zip(*got.values()), zip(*known)))
 
 
+def test_students_are_exchanged_without_a_row_per_column(spark):
+    table = spark.createDataFrame([(i, 1.0, [float(i), 7.0]) for i in range(50)], "student_id long, label double, known array<double>")
+    found = dropout_warning._exchanged(table, 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
+    assert sorted(map(tuple, found.select(*table.columns).collect())) == sorted(map(tuple, table.collect()))
+
+
 def test_ranked_pairs_by_hand(spark):
     rows = [("a", 1.0, 0.9), ("a", 0.0, 0.9), ("a", 0.0, 0.1), ("a", 1.0, 0.05), ("b", 1.0, 0.5)]
     got = dict(map(tuple, ranked_pairs_right(spark.createDataFrame(rows, "part string, label double, probability double"), "part").collect()))

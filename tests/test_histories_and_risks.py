@@ -189,6 +189,12 @@ def test_students_are_exchanged_without_a_row_per_column(spark):
     assert sorted(map(tuple, found.select(*table.columns).collect())) == sorted(map(tuple, table.collect()))
 
 
+def test_forest_keeps_each_students_place_in_the_trees(spark):
+    rows = [_record(i, "2021-01-01", "Dropout" if i % 3 else "Graduate", age=17 + i % 40) for i in range(200)]
+    model = dropout_warning.fit_dropout_warning(dropout_warning.finished_students(enrolment_rows(spark, rows)))
+    assert model.stages[-1].getCacheNodeIds() and model.stages[-1].getNumTrees == 40
+
+
 def test_ranked_pairs_by_hand(spark):
     rows = [("a", 1.0, 0.9), ("a", 0.0, 0.9), ("a", 0.0, 0.1), ("a", 1.0, 0.05), ("b", 1.0, 0.5)]
     got = dict(map(tuple, ranked_pairs_right(spark.createDataFrame(rows, "part string, label double, probability double"), "part").collect()))
